@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickvault.functions.plan import let
+
 # Member names of one bar entry, in the order of the five bar fields.
 FIELD_MEMBERS = {
     "open": "1. open",
@@ -49,40 +51,42 @@ def dedupe_map(m: Column) -> Column:
     JSON parsing keeps repeated members in document order; a plain lookup
     would see the first.  Maps without repeats (the common case) pass through
     after an O(n) check; only maps with repeats pay the quadratic rebuild.
+    ``m`` should be a column reference (or a lambda variable), not a parse.
     """
     has_repeats = F.size(F.array_distinct(F.map_keys(m))) < F.size(m)
     return F.when(has_repeats, F.map_from_entries(_last_wins(F.map_entries(m)))).otherwise(m)
 
 
-def parse_series(body: Column, interval: Column) -> Column:
-    """The bar series of a response body for an interval, or null.
+def top_members(body: Column) -> Column:
+    """Top-level members of a JSON object body as text, or null when it is not an object."""
+    return F.from_json(body, "map<string,string>")
 
-    Null unless the body is a JSON object with a member named exactly
-    ``Time Series (<interval>)`` whose value is an object.  The result maps
-    each time key to a map of member name to text; a JSON string loses its
-    quotes (white space kept), any other value is its JSON text.  When a time
-    key or a field name repeats, its last occurrence counts.
-    """
-    top = F.from_json(body, "map<string,string>")
+
+def raw_series(top: Column, interval: Column) -> Column:
+    """The series object named for ``interval`` (its last occurrence), parsed, repeats kept."""
     wanted = series_key(interval)
-    # The last top-level member with the series name, as raw JSON text.
     series_text = F.try_element_at(F.filter(F.map_entries(top), lambda e: e["key"] == wanted), F.lit(-1))["value"]
-    raw = F.from_json(series_text, "map<string,map<string,string>>")
-    deduped = dedupe_map(raw)
-    return F.transform_values(deduped, lambda k, v: dedupe_map(v))
+    return F.from_json(series_text, "map<string,map<string,string>>")
+
+
+def clean_series(raw: Column) -> Column:
+    """Series with repeated time keys and field names resolved to their last occurrence.
+
+    Each time key maps to a map of member name to text; a JSON string loses
+    its quotes (white space kept), any other value is its JSON text.
+    """
+    return F.transform_values(dedupe_map(raw), lambda k, v: dedupe_map(v))
 
 
 def decimal_value(text: Column) -> Column:
     """A price text as the nearest 64-bit float, or null when it is not a finite decimal."""
-    core = F.regexp_extract(text, DECIMAL_TEXT, 1)
-    d = F.when(text.rlike(DECIMAL_TEXT), core.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    parsed = F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double")
+    return let(parsed, lambda d: F.when(F.abs(d) < F.lit(float("inf")), d))
 
 
 def integer_value(text: Column) -> Column:
     """A volume text as a 64-bit integer, or null (no point, no exponent, must fit)."""
-    core = F.regexp_extract(text, INTEGER_TEXT, 1)
-    return F.when(text.rlike(INTEGER_TEXT), core.try_cast("bigint"))
+    return F.regexp_extract(text, INTEGER_TEXT, 1).try_cast("bigint")
 
 
 def typed_entry(entry: Column) -> Column:
@@ -93,9 +97,8 @@ def typed_entry(entry: Column) -> Column:
     )
 
 
-def entry_is_good(entry: Column) -> Column:
-    """True when all five fields of one entry are present and convert."""
-    t = typed_entry(entry)
+def typed_is_good(t: Column) -> Column:
+    """True when all five typed fields are present."""
     return (
         t["open"].isNotNull()
         & t["high"].isNotNull()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickvault import schemas as S
 from tickvault.functions import arithmetic as A
 from tickvault.functions import series as R
+from tickvault.functions.plan import with_computed
 from tickvault.operators import live
 
 DEFAULT_INTERVAL = "1min"
@@ -22,14 +23,26 @@ DEFAULT_INTERVAL = "1min"
 OUTCOMES = ["other_interval", "http_error", "not_json", "no_series", "empty_series", "bad_bar", "ok"]
 
 
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Responses with ``_top`` (top-level members) and ``series``, each computed once.
+
+    Only status-200 bodies are parsed; the series is the one named for the
+    row's own interval.
+    """
+    ok = F.col("status") == 200
+    step = with_computed(responses, _top=F.when(ok, R.top_members(F.col("body"))))
+    step = with_computed(step, _raw=R.raw_series(F.col("_top"), F.col("bar_interval")))
+    step = with_computed(step, series=R.clean_series(F.col("_raw")))
+    return step.drop("_raw")
+
+
 def response_scan(responses: DataFrame) -> DataFrame:
     """Each response with its bar series for the interval it requested.
 
     ``series`` is null unless the status is 200 and the body holds the series
     member for the row's own interval as an object.
     """
-    series = F.when(F.col("status") == 200, R.parse_series(F.col("body"), F.col("bar_interval")))
-    return responses.select("response_id", "symbol", "bar_interval", series.alias("series"))
+    return _parsed(responses).select("response_id", "symbol", "bar_interval", "series")
 
 
 def response_filter(scanned: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
@@ -39,38 +52,39 @@ def response_filter(scanned: DataFrame, interval: str = DEFAULT_INTERVAL) -> Dat
 
 
 def usable_responses(responses: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
-    """Scan and filter in one step: usable responses with their series."""
-    return response_filter(response_scan(responses), interval)
+    """Scan and filter in one step: usable responses with their series.
 
+    The interval test is applied before parsing, so it reaches the scan.
+    """
+    wanted = responses.where(F.col("bar_interval") == interval)
+    return response_filter(response_scan(wanted), interval)
 
-def all_bars_good(series_col: str = "series"):
-    """True when every entry of a series converts (the response is all-or-nothing)."""
-    return F.forall(F.map_values(F.col(series_col)), R.entry_is_good)
+
+def with_typed(usable: DataFrame) -> DataFrame:
+    """Add ``typed`` (each entry's five fields converted, null when bad) and ``good``.
+
+    ``good`` is true when every entry of the series converts: a response is
+    all-or-nothing.  Both are computed once per response, before exploding.
+    """
+    typed = with_computed(usable, typed=F.transform_values("series", lambda k, v: R.typed_entry(v)))
+    return with_computed(typed, good=F.forall(F.map_values("typed"), R.typed_is_good))
 
 
 def response_audit(responses: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
     """Classify each landed response by the first thing that happened to it."""
-    body = F.col("body")
-    top = F.from_json(body, "map<string,string>")
-    scanned = responses.select(
-        "response_id",
-        "symbol",
-        "bar_interval",
-        "status",
-        top.alias("_top"),
-        R.parse_series(body, F.lit(interval)).alias("series"),
-    )
+    parsed = _parsed(responses.select("response_id", "symbol", "bar_interval", "status", "body"))
+    typed = with_typed(parsed)
     outcome = (
         F.when(F.col("bar_interval") != interval, F.lit("other_interval"))
         .when(F.col("status") != 200, F.lit("http_error"))
         .when(F.col("_top").isNull(), F.lit("not_json"))
         .when(F.col("series").isNull(), F.lit("no_series"))
         .when(F.size("series") == 0, F.lit("empty_series"))
-        .when(~all_bars_good(), F.lit("bad_bar"))
+        .when(~F.col("good"), F.lit("bad_bar"))
         .otherwise(F.lit("ok"))
     )
     n_bars = F.when(outcome.isin("empty_series", "bad_bar", "ok"), F.size("series"))
-    return scanned.select("response_id", "symbol", outcome.alias("outcome"), n_bars.cast("int").alias("n_bars"))
+    return typed.select("response_id", "symbol", outcome.alias("outcome"), n_bars.cast("int").alias("n_bars"))
 
 
 def flatten_series(usable: DataFrame) -> DataFrame:
@@ -90,10 +104,9 @@ def type_bars(usable: DataFrame) -> DataFrame:
     Validation runs on the series inside each row before exploding, so
     dropping a whole response needs no grouping.
     """
-    good = usable.where(all_bars_good())
-    exploded = good.select("response_id", "symbol", F.explode("series").alias("timestamp", "_entry"))
-    typed = exploded.select("response_id", "symbol", "timestamp", R.typed_entry(F.col("_entry")).alias("_t"))
-    return typed.select("response_id", "symbol", "timestamp", "_t.*")
+    good = with_typed(usable).where("good")
+    exploded = good.select("response_id", "symbol", F.explode("typed").alias("timestamp", "_t"))
+    return exploded.select("response_id", "symbol", "timestamp", "_t.*")
 
 
 def history_sorted(usable: DataFrame) -> DataFrame:
@@ -101,7 +114,7 @@ def history_sorted(usable: DataFrame) -> DataFrame:
 
     Time keys are sorted inside each row, so ordering never shuffles.
     """
-    good = usable.where(all_bars_good())
+    good = with_typed(usable).where("good")
     ordered = good.select(
         "response_id",
         "symbol",
@@ -114,19 +127,11 @@ def newest_in_response(usable: DataFrame) -> DataFrame:
     """The typed bar with the greatest time key of each usable response.
 
     When that bar has a missing or bad field the response gives nothing; older
-    bars are never looked at.
+    bars are never converted.
     """
-    newest = usable.select(
-        "response_id",
-        "symbol",
-        F.array_max(F.map_keys("series")).alias("timestamp"),
-        "series",
-    )
-    entry = F.element_at(F.col("series"), F.col("timestamp"))
-    typed = newest.select("response_id", "symbol", "timestamp", R.typed_entry(entry).alias("_t"))
-    out = typed.select("response_id", "symbol", "timestamp", "_t.*")
-    return out.where(F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull()
-                     & F.col("close").isNotNull() & F.col("volume").isNotNull())
+    newest = with_computed(usable, timestamp=F.array_max(F.map_keys("series")))
+    typed = with_computed(newest, _t=R.typed_entry(F.element_at(F.col("series"), F.col("timestamp"))))
+    return typed.where(R.typed_is_good(F.col("_t"))).select("response_id", "symbol", "timestamp", "_t.*")
 
 
 def add_backfill_fields(bars: DataFrame) -> DataFrame:
@@ -140,21 +145,27 @@ def add_backfill_fields(bars: DataFrame) -> DataFrame:
 
 
 def path_disagreement(typed: DataFrame) -> DataFrame:
-    """History bars whose live and backfill arithmetic disagree on change or movement."""
-    as_float = typed.select(
-        "response_id", "symbol", "timestamp",
-        *[F.col(p).cast("float").alias(f"_f_{p}") for p in S.PRICES],
-        "open", "close",
+    """History bars whose live and backfill arithmetic disagree on change or movement.
+
+    Live values take the bar's prices as 32-bit floats, round each to cents,
+    subtract and round again; backfill values round the exact 64-bit
+    difference.  Changes are compared as 4-place decimals.
+    """
+    live_change = A.live_difference(
+        A.cents_half_up(F.col("close").cast("float")), A.cents_half_up(F.col("open").cast("float"))
+    )
+    changes = with_computed(
+        typed.select("response_id", "symbol", "timestamp", "open", "close"),
+        _live_f=live_change,
+        _back_f=A.backfill_difference("close", "open"),
     )
-    live_change = A.live_difference(A.cents_half_up("_f_close"), A.cents_half_up("_f_open"))
-    back_change = A.backfill_difference("close", "open")
     wide = "decimal(38,4)"
-    compared = as_float.select(
+    compared = changes.select(
         "response_id", "symbol", "timestamp",
-        live_change.try_cast(wide).alias("_live"),
-        back_change.try_cast(wide).alias("_back"),
-        A.movement(live_change).alias("live_movement"),
-        A.movement(back_change).alias("backfill_movement"),
+        F.col("_live_f").try_cast(wide).alias("_live"),
+        F.col("_back_f").try_cast(wide).alias("_back"),
+        A.movement("_live_f").alias("live_movement"),
+        A.movement("_back_f").alias("backfill_movement"),
     )
     differs = (~F.col("_live").eqNullSafe(F.col("_back"))) | (F.col("live_movement") != F.col("backfill_movement"))
     return compared.where(differs).select(

@@ -7,6 +7,8 @@ the run, then the job runs against those tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +109,7 @@ def _merged_with_status(spark: SparkSession, folder: str) -> tuple[BarTable, Dat
         return t, table.withColumn("status", F.lit(merge.STORED))
     touched = t.read_stage(result.stage).select(*S.KEY, "status")
     out = table.join(touched, S.KEY, "left").withColumn("status", F.coalesce("status", F.lit(merge.STORED)))
-    return t, out
+    return t, out.select(*S.STORED, "status")
 
 
 def merge_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,3 +183,32 @@ def ingest_and_replicate(spark: SparkSession, folder: str) -> DataFrame:
     replica = replica_from_store(spark, ws, folder)
     replicate(primary.read(), replica)
     return replica.business()
+
+
+# -- single record ---------------------------------------------------------------
+
+
+def upsert_one(table: BarTable, record: dict, stamp=None) -> bool:
+    """Write one enriched bar (eleven business columns) under the partial-update rule.
+
+    Returns False, changing nothing, when a required value is missing, the
+    symbol or time text is too long, or a price breaks the 4-place limit;
+    True once the row is written (inserted or updated, ``processed_at``
+    stamped).  A single record is a batch of one.
+    """
+    spark = table.spark
+    row = spark.createDataFrame([tuple(record.get(c) for c in S.BUSINESS)], _BUSINESS_SCHEMA)
+    required = F.lit(True)
+    for c in S.RAW_FIELDS:
+        required = required & F.col(c).isNotNull()
+    flagged = row.withColumn("reason", F.when(~required, F.lit("missing_value")).otherwise(live.rejection_reason()))
+    ok = flagged.where(F.col("reason").isNull()).drop("reason")
+    if ok.isEmpty():
+        return False
+    table.upsert(ok, writer="single", batch=uuid.uuid4().hex, stamp=stamp)
+    return True
+
+
+_BUSINESS_SCHEMA = ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in S.STORED_SCHEMA.fields if f.name in S.BUSINESS
+)

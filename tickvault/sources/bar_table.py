@@ -132,12 +132,17 @@ class BarTable:
         return self.spark.read.schema(STAGE_SCHEMA).parquet(stage)
 
     def _publish(self, stage: str) -> None:
+        """Overwrite exactly the partitions present in the stage."""
         staged = self.read_stage(stage)
-        (
-            staged.select(*S.STORED, "day")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name, overwrite=True)
-        )
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        # Catalog inserts take the overwrite mode from the session, not from
+        # write options; without "dynamic" every other partition would go.
+        self.spark.conf.set(key, "dynamic")
+        try:
+            staged.select(*S.STORED, "day").write.insertInto(self.name, overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
         W.touch(self.spark, f"{stage}/{PUBLISHED}")
 
     def upsert(
