@@ -79,12 +79,13 @@ def rejection_reason(price_fields: list[str] = STORED_PRICE_FIELDS, volume_fits:
     """First storage limit a row breaks, or null when it fits the table.
 
     Symbol over 10 characters, then time text over 30 characters, then any
-    price-like field that is not finite or whose 4-place value reaches
+    present price-like field that is not finite or whose 4-place value reaches
     1,000,000 in absolute value.  Lengths count characters, not bytes.
     """
     price_ok = F.lit(True)
     for f in price_fields:
-        price_ok = price_ok & A.storage_price(f).isNotNull()
+        # A null is not out of range; required fields are checked for presence elsewhere.
+        price_ok = price_ok & (F.col(f).isNull() | A.storage_price(f).isNotNull())
     if volume_fits is not None:
         price_ok = price_ok & volume_fits
     return (

@@ -16,6 +16,7 @@ from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.operators import fold, live, reports, responses
 from tickvault.plans import store
+from tickvault.plans.sql_parts import BARS, SERIES_CTE, merged_sql
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
 
@@ -252,3 +253,100 @@ def rebuild_from_history(spark: SparkSession, folder: str) -> DataFrame:
     if result.errors:
         raise RuntimeError(f"rebuild failed: {result.errors}")
     return primary.business()
+
+
+# -- reference SQL -------------------------------------------------------------
+# Independent statements of what the response and backfill jobs return, for
+# DuckDB over the landed tables registered as views under their names.  Tests
+# compare the jobs above with them.
+
+WATCHLIST_RESPONSES_SQL = """
+SELECT response_id, symbol, bar_interval FROM quote_responses
+WHERE symbol IN (SELECT symbol FROM watchlist)"""
+
+USABLE_RESPONSES_SQL = f"WITH {SERIES_CTE} SELECT response_id, symbol, n_bars::INTEGER AS n_bars FROM usable"
+
+FLAT_SERIES_SQL = f"""WITH {SERIES_CTE}
+SELECT f.response_id, u.symbol, f.timestamp, f.open, f.high, f.low, f.close, f.volume
+FROM flat f JOIN usable u USING (response_id)"""
+
+TYPED_HISTORY_SQL = f"WITH {SERIES_CTE} SELECT response_id, symbol, timestamp, open, high, low, close, volume FROM history"
+
+HISTORY_POSITIONS_SQL = f"""WITH {SERIES_CTE}
+SELECT response_id, symbol, timestamp,
+       (row_number() OVER (PARTITION BY response_id ORDER BY timestamp))::INTEGER AS position
+FROM history"""
+
+NEWEST_BARS_SQL = f"""WITH {SERIES_CTE}, ranked AS (
+  SELECT t.*, u.symbol, max(t.timestamp) OVER (PARTITION BY t.response_id) AS newest
+  FROM typed_ok t JOIN usable u USING (response_id)
+)
+SELECT response_id, symbol, timestamp, open, high, low, close, volume
+FROM ranked WHERE timestamp = newest AND good"""
+
+RESPONSE_OUTCOMES_SQL = f"""WITH {SERIES_CTE}, counts AS (
+  SELECT e.response_id, count(*) AS n FROM entries e GROUP BY 1
+), bad AS (SELECT DISTINCT response_id FROM typed_ok WHERE NOT good)
+SELECT q.response_id, q.symbol,
+  CASE WHEN q.bar_interval <> '1min' THEN 'other_interval'
+       WHEN q.status <> 200 THEN 'http_error'
+       WHEN r.j IS NULL THEN 'not_json'
+       WHEN q.response_id NOT IN (SELECT response_id FROM series_ok) THEN 'no_series'
+       WHEN coalesce(c.n, 0) = 0 THEN 'empty_series'
+       WHEN q.response_id IN (SELECT response_id FROM bad) THEN 'bad_bar'
+       ELSE 'ok' END AS outcome,
+  CASE WHEN q.bar_interval = '1min' AND q.status = 200 AND r.j IS NOT NULL
+        AND q.response_id IN (SELECT response_id FROM series_ok)
+       THEN coalesce(c.n, 0)::INTEGER END AS n_bars
+FROM quote_responses q JOIN r USING (response_id) LEFT JOIN counts c USING (response_id)"""
+
+BACKFILL_ENRICHED_SQL = f"""WITH {SERIES_CTE}
+SELECT response_id, symbol, timestamp, open, high, low, close, volume,
+  printf('%.2f', close - open)::DOUBLE + 0.0 AS price_change,
+  CASE WHEN printf('%.2f', close - open)::DOUBLE > 0 THEN 'UP'
+       WHEN printf('%.2f', close - open)::DOUBLE < 0 THEN 'DOWN' ELSE 'FLAT' END AS movement,
+  printf('%.2f', high - low)::DOUBLE + 0.0 AS price_range,
+  CASE WHEN volume > 1000000 THEN 'HIGH' WHEN volume > 100000 THEN 'MEDIUM' ELSE 'LOW' END AS volume_category
+FROM history"""
+
+PATH_DISAGREEMENT_SQL = f"""WITH {SERIES_CTE}, both_paths AS (
+  SELECT response_id, symbol, timestamp,
+    round((round(close::FLOAT, 2)::FLOAT - round(open::FLOAT, 2)::FLOAT)::FLOAT, 2)::FLOAT AS live_f,
+    printf('%.2f', close - open)::DOUBLE + 0.0 AS back_f
+  FROM history
+)
+SELECT response_id, symbol, timestamp,
+  TRY_CAST(live_f AS DECIMAL(10,4)) AS live_change, TRY_CAST(back_f AS DECIMAL(10,4)) AS backfill_change,
+  CASE WHEN live_f > 0 THEN 'UP' WHEN live_f < 0 THEN 'DOWN' ELSE 'FLAT' END AS live_movement,
+  CASE WHEN back_f > 0 THEN 'UP' WHEN back_f < 0 THEN 'DOWN' ELSE 'FLAT' END AS backfill_movement
+FROM both_paths
+WHERE TRY_CAST(live_f AS DECIMAL(38,4)) IS DISTINCT FROM TRY_CAST(back_f AS DECIMAL(38,4))
+   OR (CASE WHEN live_f > 0 THEN 1 WHEN live_f < 0 THEN -1 ELSE 0 END)
+      <> (CASE WHEN back_f > 0 THEN 1 WHEN back_f < 0 THEN -1 ELSE 0 END)"""
+
+BACKFILLED_TABLES_SQL = f"""WITH {SERIES_CTE}
+SELECT 'primary' AS target, * FROM ({merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM backfill_fold")})
+UNION ALL
+SELECT 'replica' AS target, * FROM ({merged_sql(f"SELECT {BARS} FROM replica_store", f"SELECT {BARS} FROM backfill_fold")})"""
+
+REBUILT_TABLE_SQL = f"WITH {SERIES_CTE} SELECT {BARS} FROM backfill_fold"
+
+BACKFILL_WRITES_SQL = f"WITH {SERIES_CTE} SELECT count(*) FILTER (WHERE accepted) AS written FROM backfill_flagged"
+
+LOAD_REPORT_SQL = f"""WITH {SERIES_CTE}, per_symbol AS (
+  SELECT w.symbol, count(b.symbol) AS fetched, count(*) FILTER (WHERE b.accepted) AS saved
+  FROM (SELECT DISTINCT symbol FROM watchlist) w LEFT JOIN backfill_flagged b USING (symbol)
+  GROUP BY w.symbol
+)
+SELECT symbol, fetched, saved AS primary_saved, saved AS replica_saved FROM per_symbol
+UNION ALL
+SELECT NULL, sum(fetched)::BIGINT, sum(saved)::BIGINT, sum(saved)::BIGINT FROM per_symbol"""
+
+FANOUT_SQL = f"""WITH {SERIES_CTE}, written AS (
+  SELECT count(*) FILTER (WHERE accepted) AS n FROM backfill_flagged
+)
+SELECT 'primary' AS target, (SELECT n FROM written) AS written,
+  (SELECT count(*) FROM ({merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM backfill_fold")})) AS rows
+UNION ALL
+SELECT 'replica', (SELECT n FROM written),
+  (SELECT count(*) FROM ({merged_sql(f"SELECT {BARS} FROM replica_store", f"SELECT {BARS} FROM backfill_fold")}))"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickvault import session as W
 from tickvault.operators import fold, live, reports
+from tickvault.plans.sql_parts import DECODED_CTE
 from tickvault.sources import tables
 
 
@@ -76,80 +77,17 @@ def approx_distinct_bars(spark: SparkSession, folder: str) -> DataFrame:
 # the landed tables registered as views under their names.  Tests compare the
 # jobs above with them.
 
-_DECODED_CTE = """
-raw AS (
-  SELECT seq, value,
-         CASE WHEN value IS NOT NULL AND try(json_valid(decode(value)))
-              THEN decode(value)::JSON END AS j0
-  FROM bar_messages
-), obj AS (
-  SELECT seq, value, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j FROM raw
-), decoded AS (
-  SELECT seq, value,
-    CASE WHEN json_type(j, '$.symbol') IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN j ->> '$.symbol' END AS symbol,
-    CASE WHEN json_type(j, '$.timestamp') IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN j ->> '$.timestamp' END AS timestamp,
-    CASE WHEN json_type(j, '$.open') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (j -> '$.open')::DOUBLE::FLOAT END AS open,
-    CASE WHEN json_type(j, '$.high') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (j -> '$.high')::DOUBLE::FLOAT END AS high,
-    CASE WHEN json_type(j, '$.low') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (j -> '$.low')::DOUBLE::FLOAT END AS low,
-    CASE WHEN json_type(j, '$.close') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (j -> '$.close')::DOUBLE::FLOAT END AS close,
-    CASE WHEN json_type(j, '$.volume') IN ('BIGINT', 'UBIGINT')
-              AND (j ->> '$.volume')::HUGEINT BETWEEN -2147483648 AND 2147483647
-         THEN (j ->> '$.volume')::INTEGER END AS volume
-  FROM obj
-), complete AS (
-  SELECT * FROM decoded
-  WHERE symbol IS NOT NULL AND timestamp IS NOT NULL AND volume IS NOT NULL
-    AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
-    AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)
-), rounded AS (
-  SELECT seq, value, symbol, timestamp,
-         round(open, 2)::FLOAT AS open, round(high, 2)::FLOAT AS high,
-         round(low, 2)::FLOAT AS low, round(close, 2)::FLOAT AS close, volume
-  FROM complete
-), enriched AS (
-  SELECT *, round((close - open)::FLOAT, 2)::FLOAT AS price_change,
-         round((high - low)::FLOAT, 2)::FLOAT AS price_range,
-         CASE WHEN volume > 1000000 THEN 'HIGH' WHEN volume > 100000 THEN 'MEDIUM' ELSE 'LOW' END AS volume_category
-  FROM rounded
-), flagged AS (
-  SELECT *,
-    CASE WHEN price_change > 0 THEN 'UP' WHEN price_change < 0 THEN 'DOWN' ELSE 'FLAT' END AS movement,
-    CASE WHEN length(symbol) > 10 THEN 'symbol_length'
-         WHEN length(timestamp) > 30 THEN 'timestamp_length'
-         WHEN TRY_CAST(open AS DECIMAL(10,4)) IS NULL OR TRY_CAST(high AS DECIMAL(10,4)) IS NULL
-           OR TRY_CAST(low AS DECIMAL(10,4)) IS NULL OR TRY_CAST(close AS DECIMAL(10,4)) IS NULL
-           OR TRY_CAST(price_change AS DECIMAL(10,4)) IS NULL OR TRY_CAST(price_range AS DECIMAL(10,4)) IS NULL
-           OR NOT isfinite(open) OR NOT isfinite(high) OR NOT isfinite(low) OR NOT isfinite(close)
-           OR NOT isfinite(price_change) OR NOT isfinite(price_range)
-         THEN 'price_out_of_range' END AS reason
-  FROM enriched
-), accepted AS (
-  SELECT seq, symbol, timestamp,
-         open::DECIMAL(10,4) AS open, high::DECIMAL(10,4) AS high, low::DECIMAL(10,4) AS low,
-         close::DECIMAL(10,4) AS close, volume, price_change::DECIMAL(10,4) AS price_change, movement,
-         price_range::DECIMAL(10,4) AS price_range, volume_category
-  FROM flagged WHERE reason IS NULL
-), folded AS (
-  SELECT symbol, timestamp,
-         arg_min_null(open, seq) AS open, arg_min_null(high, seq) AS high, arg_min_null(low, seq) AS low,
-         arg_max_null(close, seq) AS close, arg_max_null(volume, seq) AS volume,
-         arg_max_null(price_change, seq) AS price_change, arg_max_null(movement, seq) AS movement,
-         arg_max_null(price_range, seq) AS price_range, arg_max_null(volume_category, seq) AS volume_category,
-         count(*) AS writes
-  FROM accepted GROUP BY symbol, timestamp
-)"""
-
-DECODED_BARS_SQL = f"WITH {_DECODED_CTE} SELECT seq, symbol, timestamp, open, high, low, close, volume FROM decoded"
-
-COMPLETE_BARS_SQL = f"WITH {_DECODED_CTE} SELECT seq, symbol, timestamp, open, high, low, close, volume FROM complete"
-
-ROUNDED_BARS_SQL = f"WITH {_DECODED_CTE} SELECT seq, symbol, timestamp, open, high, low, close, volume FROM rounded"
-
-LIVE_ENRICHED_BARS_SQL = f"""WITH {_DECODED_CTE}
+DECODED_BARS_SQL = f"WITH {DECODED_CTE} SELECT seq, symbol, timestamp, open, high, low, close, volume FROM decoded"
+
+COMPLETE_BARS_SQL = f"WITH {DECODED_CTE} SELECT seq, symbol, timestamp, open, high, low, close, volume FROM complete"
+
+ROUNDED_BARS_SQL = f"WITH {DECODED_CTE} SELECT seq, symbol, timestamp, open, high, low, close, volume FROM rounded"
+
+LIVE_ENRICHED_BARS_SQL = f"""WITH {DECODED_CTE}
 SELECT seq, symbol, timestamp, open, high, low, close, volume, price_change, movement, price_range, volume_category
 FROM flagged"""
 
-CONFORMED_BARS_SQL = f"""WITH {_DECODED_CTE}
+CONFORMED_BARS_SQL = f"""WITH {DECODED_CTE}
 SELECT seq, symbol, timestamp,
        CASE WHEN reason IS NULL THEN open::DECIMAL(10,4) END AS open,
        CASE WHEN reason IS NULL THEN high::DECIMAL(10,4) END AS high,
@@ -162,18 +100,18 @@ SELECT seq, symbol, timestamp,
        volume_category, reason IS NULL AS accepted, reason
 FROM flagged"""
 
-STAGE_COUNTS_SQL = f"""WITH {_DECODED_CTE}
+STAGE_COUNTS_SQL = f"""WITH {DECODED_CTE}
 SELECT coalesce(f.reason, CASE WHEN f.seq IS NULL THEN 'undecodable' ELSE 'accepted' END) AS stage,
        count(*) AS messages
 FROM bar_messages m LEFT JOIN flagged f ON f.seq = m.seq
 GROUP BY 1"""
 
-FOLDED_BARS_SQL = f"""WITH {_DECODED_CTE}
+FOLDED_BARS_SQL = f"""WITH {DECODED_CTE}
 SELECT symbol, timestamp, open, high, low, close, volume, price_change, movement, price_range,
        volume_category, writes
 FROM folded"""
 
-LATEST_FROM_FEED_SQL = f"""WITH {_DECODED_CTE}
+LATEST_FROM_FEED_SQL = f"""WITH {DECODED_CTE}
 SELECT symbol, timestamp, open, high, low, close, volume, price_change, movement, price_range, volume_category
 FROM folded
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) = 1"""

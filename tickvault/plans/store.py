@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.operators import fold, live, merge, reports
+from tickvault.plans.sql_parts import BARS, DECODED_CTE, merged_sql
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
 
@@ -212,3 +213,54 @@ def upsert_one(table: BarTable, record: dict, stamp=None) -> bool:
 _BUSINESS_SCHEMA = ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in S.STORED_SCHEMA.fields if f.name in S.BUSINESS
 )
+
+
+# -- reference SQL -------------------------------------------------------------
+# Independent statements of what the stored-table jobs return, for DuckDB over
+# the landed tables registered as views under their names.
+
+_STORED_COLS = "id, " + BARS + ", processed_at"
+_PRIMARY_AFTER_TOPIC = merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM folded")
+_REPLICA_AFTER_SYNC = merged_sql(f"SELECT {BARS} FROM replica_store", f"SELECT {BARS} FROM bar_store")
+
+LATEST_STORED_BARS_SQL = f"""SELECT {BARS} FROM bar_store
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) = 1"""
+
+RECORD_COUNT_SQL = "SELECT count(*) AS record_count FROM bar_store"
+
+STORED_BUSINESS_SQL = f"SELECT {BARS} FROM bar_store"
+
+PRIMARY_AS_CREATED_SQL = f"SELECT {_STORED_COLS} FROM bar_store"
+
+REPLICA_AS_CREATED_SQL = f"SELECT {_STORED_COLS} FROM replica_store"
+
+EMPTY_TABLE_SQL = f"SELECT {_STORED_COLS} FROM bar_store WHERE false"
+
+REPLICA_DIFF_SQL = """
+SELECT coalesce(p.symbol, r.symbol) AS symbol, coalesce(p.timestamp, r.timestamp) AS timestamp,
+  CASE WHEN r.symbol IS NULL THEN 'primary_only' WHEN p.symbol IS NULL THEN 'replica_only'
+       WHEN d.n > 0 THEN 'different' ELSE 'same' END AS status,
+  CASE WHEN p.symbol IS NOT NULL AND r.symbol IS NOT NULL THEN d.n::INTEGER END AS differing
+FROM bar_store p FULL OUTER JOIN replica_store r ON p.symbol = r.symbol AND p.timestamp = r.timestamp,
+LATERAL (SELECT (p.open IS DISTINCT FROM r.open)::INT + (p.high IS DISTINCT FROM r.high)::INT
+   + (p.low IS DISTINCT FROM r.low)::INT + (p.close IS DISTINCT FROM r.close)::INT
+   + (p.volume IS DISTINCT FROM r.volume)::INT + (p.price_change IS DISTINCT FROM r.price_change)::INT
+   + (p.movement IS DISTINCT FROM r.movement)::INT + (p.price_range IS DISTINCT FROM r.price_range)::INT
+   + (p.volume_category IS DISTINCT FROM r.volume_category)::INT AS n) d"""
+
+REPLICA_AFTER_SYNC_SQL = _REPLICA_AFTER_SYNC
+
+REPLICA_SYNC_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM bar_store) AS rows_found,
+       (SELECT count(*) FROM bar_store) AS rows_synced,
+       (SELECT count(*) FROM ({_REPLICA_AFTER_SYNC})) AS replica_count"""
+
+PRIMARY_AFTER_TOPIC_SQL = f"WITH {DECODED_CTE} {_PRIMARY_AFTER_TOPIC}"
+
+PRIMARY_COUNT_AFTER_TOPIC_SQL = f"WITH {DECODED_CTE} SELECT count(*) AS record_count FROM ({_PRIMARY_AFTER_TOPIC})"
+
+LATEST_AFTER_TOPIC_SQL = f"""WITH {DECODED_CTE} SELECT * FROM ({_PRIMARY_AFTER_TOPIC})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) = 1"""
+
+REPLICA_AFTER_INGEST_SQL = f"""WITH {DECODED_CTE}
+{merged_sql(f"SELECT {BARS} FROM replica_store", _PRIMARY_AFTER_TOPIC)}"""
