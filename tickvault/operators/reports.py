@@ -36,9 +36,12 @@ def with_positions(df: DataFrame, order: list[str], name: str = "position", part
     """Add a dense 1-based position following ``order`` without a one-task sort.
 
     Rows are range-partitioned and sorted on ``order`` (the sampled bounds
-    split even a hot value across tasks), each row gets its index within its
-    partition, and partition sizes turn into offsets through a table with one
-    row per partition, which is the only thing broadcast.
+    split even a hot value across tasks), each row gets its partition and its
+    index within it, and partition sizes turn into offsets through a table
+    with one row per partition, which is the only thing broadcast.  The tagged
+    rows are checkpointed to the shared folder first: partition numbering must
+    be the same for the sizes and for the rows they are added to, and a
+    re-planned or recomputed shuffle would not guarantee that.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -47,6 +50,7 @@ def with_positions(df: DataFrame, order: list[str], name: str = "position", part
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
