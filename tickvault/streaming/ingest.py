@@ -11,7 +11,7 @@ commit) applies exactly once:
 * the upsert stages its result under the batch id and republishes a complete
   stage instead of merging again; a repeated merge would change nothing anyway.
 
-Only row counts and the list of touched days reach the driver.
+Only row counts and the list of touched days reach the Spark driver.
 """
 
 from __future__ import annotations
