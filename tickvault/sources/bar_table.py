@@ -181,8 +181,11 @@ class BarTable:
             merged = merge_bars(stored.select(*S.STORED), batch_rows.drop("day"), stamp or run_stamp())
             numbered = assign_ids(merged, high)
             stage = f"{base}/{uuid.uuid4().hex[:8]}"
+            # Cluster by day so each day lands in few files; adaptive execution
+            # splits a day that is larger than the advisory partition size.
             (
                 numbered.withColumn("day", storage_day("timestamp"))
+                .hint("rebalance", "day")
                 .sortWithinPartitions("day", *S.KEY)
                 .write.partitionBy("day")
                 .parquet(stage)

@@ -19,6 +19,20 @@ REPLICA = "replica_store"
 WATCHLIST = "watchlist"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned input over the cluster's cores.
+
+    Parsing JSON payloads is CPU work per row; a landed file with a single
+    row group is one scan task.  When a scan yields fewer partitions than the
+    cluster can run at once, rows are dealt round-robin over that many; large
+    inputs already have more partitions and pass through without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -30,7 +44,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The bar topic as raw records ``(seq, msg_key, value, msg_time)``, nothing parsed."""
     df = spark.read.schema(S.TOPIC_SCHEMA).parquet(table_path(folder, TOPIC))
-    return df.select(*S.TOPIC_SCHEMA.fieldNames())
+    return spread(df.select(*S.TOPIC_SCHEMA.fieldNames()))
 
 
 def stream_topic(
@@ -67,7 +81,7 @@ def stream_topic(
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Landed quote responses with their declared schema."""
     df = spark.read.schema(S.RESPONSE_SCHEMA).parquet(table_path(folder, RESPONSES))
-    return df.select(*S.RESPONSE_SCHEMA.fieldNames())
+    return spread(df.select(*S.RESPONSE_SCHEMA.fieldNames()))
 
 
 def stream_responses(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.functions.arithmetic import storage_day
 from tickvault.operators import fold, live, reports
+from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -80,7 +81,7 @@ class LiveIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = live.live_stage(live.decode_messages(batch, keep=["value"])).persist()
+        staged = live.live_stage(live.decode_messages(tables.spread(batch), keep=["value"])).persist()
         try:
             rejected = staged.where(F.col("stage") != live.ACCEPTED).select(
                 "seq", "value", F.col("stage").alias("reason")
