@@ -103,7 +103,12 @@ def live_coverage(history_keys: DataFrame, live_keys: DataFrame) -> DataFrame:
     return agg.withColumn("live_share", F.col("live_bars") / F.col("history_bars"))
 
 
-def approx_distinct_keys(bars: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys, one row, no shuffle of the keys themselves."""
-    est = F.approx_count_distinct(F.struct(*S.KEY), rsd)
-    return bars.agg(est.cast("double").alias("estimate"))
+def approx_distinct_keys(bars: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct keys, one row; the keys themselves never shuffle.
+
+    Each task builds a DataSketches HLL sketch of the key hash (2^16 buckets,
+    about 32 KB, relative standard error about 0.4%) and only the sketches are
+    merged, so the estimate stays well inside 2% of the exact count.
+    """
+    sketch = F.hll_sketch_agg(F.xxhash64(*S.KEY), lg_config_k)
+    return bars.agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))

@@ -8,6 +8,7 @@ running as data lands.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,11 @@ def ticker_lines(spark: SparkSession, folder: str) -> DataFrame:
 # -- live ingest ---------------------------------------------------------------
 
 
+def writer_for(name: str, checkpoint: str) -> str:
+    """A writer id tied to a stream's checkpoint: the same after a restart, new for a replay."""
+    return f"{name}-{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}"
+
+
 class IngestRun:
     """One live ingest stream into a bar table, with its side outputs."""
 
@@ -78,7 +84,7 @@ class IngestRun:
             table=table,
             quarantine=ws.sub(f"{name}/quarantine"),
             report=ws.sub(f"{name}/report"),
-            writer=f"{name}-{uuid.uuid4().hex[:8]}",
+            writer=writer_for(name, self.checkpoint),
             latest=ws.sub(f"{name}/latest") if latest else None,
         )
 
@@ -195,7 +201,7 @@ def history_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Both tables after backfilling responses as they land, batch by batch."""
     ws = W.new_workspace(spark, "backfill-stream-both")
     targets = history.both_targets(spark, ws, folder)
-    sink = BackfillBatches(spark, tables.read_watchlist(spark, folder), targets, f"stream-{uuid.uuid4().hex[:8]}")
+    sink = BackfillBatches(spark, tables.read_watchlist(spark, folder), targets, writer_for("stream", ws.sub("checkpoint")))
     q = (
         response_stream(spark, folder)
         .writeStream.foreachBatch(sink)

@@ -114,7 +114,7 @@ class BarTable:
         """Append rows that already meet the table's rules (an initial import)."""
         self.create()
         with_day = rows.select(*S.STORED).withColumn("day", storage_day("timestamp"))
-        with_day.write.insertInto(self.name)
+        with_day.hint("rebalance", "day").write.insertInto(self.name)
         top = self.spark.table(self.name).agg(F.max("id")).collect()[0][0]
         self._reserve_ids(-1 if top is None else int(top))
 
