@@ -39,6 +39,10 @@ CASES = [
     (history.fanout_sink, history.FANOUT_SQL),
     (history.rebuild_from_history, history.REBUILT_TABLE_SQL),
     (streams.history_backfill_stream, history.BACKFILLED_TABLES_SQL),
+    (history.live_coverage, history.COVERAGE_SQL),
+    (streams.stream_reject_quarantine, streams.QUARANTINE_SQL),
+    (streams.backfill_and_stream, streams.BACKFILL_THEN_TOPIC_SQL),
+    (streams.live_end_to_end, streams.END_TO_END_SQL),
 ]
 
 

@@ -16,7 +16,7 @@ from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.operators import fold, live, reports, responses
 from tickvault.plans import store
-from tickvault.plans.sql_parts import BARS, SERIES_CTE, merged_sql
+from tickvault.plans.sql_parts import BARS, DECODED_CTE, SERIES_CTE, merged_sql
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
 
@@ -350,3 +350,11 @@ SELECT 'primary' AS target, (SELECT n FROM written) AS written,
 UNION ALL
 SELECT 'replica', (SELECT n FROM written),
   (SELECT count(*) FROM ({merged_sql(f"SELECT {BARS} FROM replica_store", f"SELECT {BARS} FROM backfill_fold")}))"""
+
+COVERAGE_SQL = f"""WITH {SERIES_CTE}, {DECODED_CTE}, hist AS (
+  SELECT DISTINCT symbol, timestamp FROM history WHERE symbol IN (SELECT symbol FROM watchlist)
+), live_keys AS (SELECT DISTINCT symbol, timestamp FROM folded)
+SELECT h.symbol, count(*) AS history_bars, count(l.symbol) AS live_bars,
+       count(l.symbol)::DOUBLE / count(*) AS live_share
+FROM hist h LEFT JOIN live_keys l ON l.symbol = h.symbol AND l.timestamp = h.timestamp
+GROUP BY h.symbol"""

@@ -6,7 +6,7 @@ fragments are the common steps: decoding the topic into folded live bars,
 and turning responses into folded backfill bars.
 """
 
-DECODED_CTE = """
+DECODED_ONLY_CTE = """
 raw AS (
   SELECT seq, value,
          CASE WHEN value IS NOT NULL AND try(json_valid(decode(value)))
@@ -26,7 +26,12 @@ raw AS (
               AND (j ->> '$.volume')::HUGEINT BETWEEN -2147483648 AND 2147483647
          THEN (j ->> '$.volume')::INTEGER END AS volume
   FROM obj
-), complete AS (
+)"""
+
+# The live path from a relation ``decoded`` (seq and the seven typed fields) to
+# per-key folded bars: complete, rounded, enriched, flagged, accepted, folded.
+LIVE_FROM_DECODED_CTE = """
+complete AS (
   SELECT * FROM decoded
   WHERE symbol IS NOT NULL AND timestamp IS NOT NULL AND volume IS NOT NULL
     AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
@@ -69,6 +74,9 @@ raw AS (
   FROM accepted GROUP BY symbol, timestamp
 )"""
 
+DECODED_CTE = DECODED_ONLY_CTE + ", " + LIVE_FROM_DECODED_CTE
+
+
 SERIES_CTE = r"""
 r AS (
   SELECT response_id, symbol, bar_interval, status,

@@ -22,6 +22,7 @@ from tickvault.plans import history, store
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
 from tickvault.streaming import ingest, publish
+from tickvault.plans.sql_parts import BARS, DECODED_CTE, LIVE_FROM_DECODED_CTE, SERIES_CTE, merged_sql
 
 
 def topic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -211,3 +212,28 @@ def history_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     return history.labelled(targets)
+
+
+# -- reference SQL -------------------------------------------------------------
+# Independent statements of the final state of the stream jobs, for DuckDB over
+# the landed tables registered as views under their names.
+
+QUARANTINE_SQL = f"""WITH {DECODED_CTE}
+SELECT m.seq, m.value, coalesce(f.reason, 'undecodable') AS reason
+FROM bar_messages m LEFT JOIN flagged f ON f.seq = m.seq
+WHERE f.seq IS NULL OR f.reason IS NOT NULL"""
+
+BACKFILL_THEN_TOPIC_SQL = f"""WITH {SERIES_CTE}, {DECODED_CTE}
+{merged_sql(merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM backfill_fold"), f"SELECT {BARS} FROM folded")}"""
+
+END_TO_END_SQL = f"""WITH {SERIES_CTE}, newest AS (
+  SELECT t.*, u.symbol, max(t.timestamp) OVER (PARTITION BY t.response_id) AS newest_ts
+  FROM typed_ok t JOIN usable u USING (response_id)
+), decoded AS (
+  SELECT response_id AS seq, NULL::BLOB AS value, symbol, timestamp,
+         open::FLOAT AS open, high::FLOAT AS high, low::FLOAT AS low, close::FLOAT AS close,
+         CASE WHEN volume BETWEEN -2147483648 AND 2147483647 THEN volume::INTEGER END AS volume
+  FROM newest
+  WHERE timestamp = newest_ts AND good AND symbol IN (SELECT symbol FROM watchlist)
+), {LIVE_FROM_DECODED_CTE}
+{merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM folded")}"""
