@@ -43,3 +43,8 @@ def test_count_reads_no_columns(spark, sf0001):
 def test_latest_aggregates_before_the_shuffle(spark, sf0001):
     plan = plan_of(store.latest_prices(spark, sf0001))
     assert "partial_max_by" in plan
+
+
+def test_fold_is_a_hash_aggregate(spark, sf0001):
+    plan = plan_of(live.fold_revisions(spark, sf0001))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan

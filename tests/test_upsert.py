@@ -162,3 +162,9 @@ def test_fold_then_merge_equals_row_by_row(spark, writes, cut):
         batch = fold.fold_revisions(spark.createDataFrame(part, BAR), count_as=None)
         stored = merge.merge_bars(stored, batch, status=False)
     assert business(stored) == expected
+
+
+def test_fold_refuses_an_unknown_label(spark):
+    rows = [bar(1, "A", "t", "1", "1", "1", "1", 1, "0", "SIDEWAYS", "0", "LOW")]
+    with pytest.raises(Exception, match="unexpected movement label"):
+        fold.fold_revisions(spark.createDataFrame(rows, BAR)).collect()
