@@ -188,7 +188,8 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Both tables after loading all tracked history under the partial-update rule."""
     ws = W.new_workspace(spark, "backfill")
     targets = both_targets(spark, ws, folder)
-    _, result = run_backfill(spark, folder, targets)
+    conformed, result = run_backfill(spark, folder, targets)
+    load_report(spark, folder, conformed, result).write.parquet(ws.sub("load_report"))
     if result.errors:
         raise RuntimeError(f"backfill failed for {sorted(result.errors)}: {result.errors}")
     return labelled(targets)

@@ -148,11 +148,27 @@ def replicate(primary: DataFrame, replica: BarTable, writer: str = "sync") -> in
     return synced
 
 
+def sync_and_report(spark: SparkSession, ws: W.Workspace, primary: DataFrame, replica: BarTable) -> DataFrame:
+    """Sync ``primary`` into ``replica`` and record rows found, rows synced and the final count.
+
+    The three values are reported, not compared; the report is also written
+    to the workspace.
+    """
+    found = primary.count()
+    synced = replicate(primary, replica)
+    final = replica.read().count()
+    report = spark.createDataFrame(
+        [(found, synced, final)], "rows_found long, rows_synced long, replica_count long"
+    )
+    report.write.parquet(ws.sub("sync_report"))
+    return report
+
+
 def replica_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The replica after upserting the whole primary table into it."""
     ws = W.new_workspace(spark, "replica-sync")
     replica = replica_from_store(spark, ws, folder)
-    replicate(tables.read_stored(spark, folder), replica)
+    sync_and_report(spark, ws, tables.read_stored(spark, folder), replica)
     return replica.business()
 
 
@@ -160,13 +176,7 @@ def replica_sync_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows found in the primary, rows synced and the replica's final count."""
     ws = W.new_workspace(spark, "replica-sync-report")
     replica = replica_from_store(spark, ws, folder)
-    primary = tables.read_stored(spark, folder)
-    found = primary.count()
-    synced = replicate(primary, replica)
-    final = replica.read().count()
-    return spark.createDataFrame(
-        [(found, synced, final)], "rows_found long, rows_synced long, replica_count long"
-    )
+    return sync_and_report(spark, ws, tables.read_stored(spark, folder), replica)
 
 
 def replica_diff(spark: SparkSession, folder: str) -> DataFrame:
