@@ -14,6 +14,8 @@ CASES = [
     (live.reject_summary, live.STAGE_COUNTS_SQL),
     (live.fold_revisions, live.FOLDED_BARS_SQL),
     (live.latest_from_feed, live.LATEST_FROM_FEED_SQL),
+    (live.quarantine_by_reason, live.QUARANTINE_BY_REASON_SQL),
+    (live.revision_summary, live.REVISION_SUMMARY_SQL),
     (store.latest_prices, store.LATEST_STORED_BARS_SQL),
     (store.record_count, store.RECORD_COUNT_SQL),
     (store.table_scan, store.STORED_BUSINESS_SQL),

@@ -112,3 +112,29 @@ def approx_distinct_keys(bars: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """
     sketch = F.hll_sketch_agg(F.xxhash64(*S.KEY), lg_config_k)
     return bars.agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
+
+
+def quarantine_by_reason(staged: DataFrame) -> DataFrame:
+    """Quarantined topic messages per decoded symbol (null when unreadable) and reason."""
+    lost = staged.where(F.col("stage") != "accepted")
+    return lost.groupBy(F.col("symbol"), F.col("stage").alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def revision_summary(accepted: DataFrame) -> DataFrame:
+    """Per symbol: accepted messages, distinct bars, resends and revisions.
+
+    A resend repeats an earlier accepted payload of its key byte for byte; a
+    revision is each further distinct payload of a key after its first.  Both
+    steps aggregate partially before their shuffles.
+    """
+    per_payload = accepted.groupBy(*S.KEY, "value").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_payload.groupBy(*S.KEY).agg(
+        F.sum("_n").alias("_writes"),
+        F.count(F.lit(1)).alias("_payloads"),
+    )
+    return per_key.groupBy("symbol").agg(
+        F.sum("_writes").cast("long").alias("messages"),
+        F.count(F.lit(1)).alias("bars"),
+        F.sum(F.col("_writes") - F.col("_payloads")).cast("long").alias("resends"),
+        F.sum(F.col("_payloads") - 1).cast("long").alias("revisions"),
+    )

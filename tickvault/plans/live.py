@@ -67,6 +67,17 @@ def latest_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_per_symbol(fold_revisions(spark, folder).drop("writes"))
 
 
+def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages the live path does not apply, per symbol and reason."""
+    return reports.quarantine_by_reason(live.live_stage(live.decode_messages(tables.read_topic(spark, folder))))
+
+
+def revision_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, how many accepted messages were resends or revisions of a bar."""
+    staged = live.live_stage(live.decode_messages(tables.read_topic(spark, folder), keep=["value"]))
+    return reports.revision_summary(staged.where(F.col("stage") == live.ACCEPTED))
+
+
 def approx_distinct_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct bar keys among accepted live messages."""
     return reports.approx_distinct_keys(live.accepted_bars(tables.read_topic(spark, folder)))
@@ -115,3 +126,18 @@ LATEST_FROM_FEED_SQL = f"""WITH {DECODED_CTE}
 SELECT symbol, timestamp, open, high, low, close, volume, price_change, movement, price_range, volume_category
 FROM folded
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) = 1"""
+
+QUARANTINE_BY_REASON_SQL = f"""WITH {DECODED_CTE}
+SELECT d.symbol, coalesce(f.reason, 'undecodable') AS reason, count(*) AS messages
+FROM decoded d LEFT JOIN flagged f ON f.seq = d.seq
+WHERE f.seq IS NULL OR f.reason IS NOT NULL
+GROUP BY 1, 2"""
+
+REVISION_SUMMARY_SQL = f"""WITH {DECODED_CTE}, acc AS (
+  SELECT f.symbol, f.timestamp, f.value FROM flagged f WHERE f.reason IS NULL
+), per_key AS (
+  SELECT symbol, timestamp, count(*) AS writes, count(DISTINCT value) AS payloads FROM acc GROUP BY 1, 2
+)
+SELECT symbol, sum(writes)::BIGINT AS messages, count(*) AS bars,
+       sum(writes - payloads)::BIGINT AS resends, sum(payloads - 1)::BIGINT AS revisions
+FROM per_key GROUP BY symbol"""
