@@ -48,6 +48,16 @@ STAGE_SCHEMA = T.StructType(
 )
 
 
+def touched_days(rows: DataFrame, cap: int = MAX_PRUNED_DAYS) -> list[str] | None:
+    """Partition values a batch touches, or None when there are more than ``cap``.
+
+    The list is bounded by the calendar, not by the data, and the cap keeps
+    even that bound explicit; None means "read every partition".
+    """
+    days = [r[0] for r in rows.select(storage_day("timestamp").alias("d")).distinct().limit(cap + 1).collect()]
+    return None if len(days) > cap else days
+
+
 @dataclass
 class UpsertResult:
     """What one upsert did: the stage it wrote and its row counts."""
@@ -171,11 +181,11 @@ class BarTable:
 
         batch_rows = folded.select(*S.BUSINESS).withColumn("day", storage_day("timestamp")).persist()
         try:
-            days = [r[0] for r in batch_rows.select("day").distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
-            if not days:
+            days = touched_days(batch_rows)
+            if days == []:
                 return UpsertResult(None, 0, 0)
             stored = self.spark.table(self.name)
-            if len(days) <= MAX_PRUNED_DAYS:
+            if days is not None:
                 stored = stored.where(F.col("day").isin(days))
             high = self.max_id()
             merged = merge_bars(stored.select(*S.STORED), batch_rows.drop("day"), stamp or run_stamp())

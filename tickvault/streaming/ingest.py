@@ -28,7 +28,7 @@ from tickvault import session as W
 from tickvault.functions.arithmetic import storage_day
 from tickvault.operators import fold, live, reports
 from tickvault.sources import tables
-from tickvault.sources.bar_table import BarTable
+from tickvault.sources.bar_table import BarTable, touched_days
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -110,12 +110,13 @@ class LiveIngest:
 
     def _refresh_latest(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> None:
         """New latest-bar snapshot: the previous one plus the days this batch touched."""
-        days = [r[0] for r in accepted.select(storage_day("timestamp").alias("d")).distinct().collect()]
-        touched = self.table.spark.table(self.table.name).where(F.col("day").isin(days)).select(*S.BUSINESS)
+        days = touched_days(accepted)
+        table = self.table.spark.table(self.table.name)
+        touched = (table if days is None else table.where(F.col("day").isin(days))).select(*S.BUSINESS)
         previous = latest_snapshot(spark, self.latest)
         if previous is not None:
             # Rows on touched days are read fresh from the table instead.
-            previous = previous.where(~storage_day("timestamp").isin(days))
+            previous = None if days is None else previous.where(~storage_day("timestamp").isin(days))
         candidates = touched.unionByName(previous) if previous is not None else touched
         snapshot = reports.latest_per_symbol(candidates)
         _write_once(snapshot, f"{self.latest}/batch-{batch_id:012d}")
