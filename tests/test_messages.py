@@ -2,7 +2,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickvault.operators import live
 

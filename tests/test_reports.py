@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tickvault.operators import live, reports
 from tickvault.plans import history, live as live_jobs, store
 from tickvault.sources import tables
@@ -59,4 +57,3 @@ def test_replica_diff_counts_differing_columns(spark):
     assert got == {"A": ("different", 2), "B": ("primary_only", None), "C": ("replica_only", None)}
     same = {r.status for r in reports.replica_diff(p, p).collect()}
     assert same == {"same"}
-    assert F is not None

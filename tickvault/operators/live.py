@@ -37,7 +37,7 @@ def decode_messages(topic: DataFrame, keep: list[str] | None = None) -> DataFram
     return topic.select("seq", *extra, parsed)
 
 
-def complete(df: DataFrame | None = None) -> Column:
+def complete() -> Column:
     """True for a decoded row whose seven fields are present and whose prices are not NaN."""
     present = F.lit(True)
     for f in S.RAW_FIELDS:

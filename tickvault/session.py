@@ -89,6 +89,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def checkpointed(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     return df.checkpoint(eager=True)
