@@ -2,6 +2,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickvault.operators import live
 
@@ -111,3 +112,29 @@ def test_decode_parses_the_payload_once(topic):
     plan = live.conform_rows(live.enrich_live(live.decode_messages(topic)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _python_line(payload: str) -> str:
+    from decimal import Decimal
+
+    bar = json.loads(payload)
+    close = bar["close"]
+    if isinstance(close, int):
+        text = str(close)
+    elif math.isinf(close):
+        text = "inf" if close > 0 else "-inf"
+    else:
+        text = repr(close)
+        if "e" in text or "E" in text:
+            text = format(Decimal(text), "f")
+            text = text if "." in text else text + ".0"
+    return f"[{bar['timestamp']}] {bar['symbol']} | Close: ${text} | Volume: {bar['volume']:,}"
+
+
+def test_ticker_lines_match_a_python_rendering(spark, sf001):
+    from tickvault.sources import tables
+
+    topic = tables.read_topic(spark, sf001)
+    got = {r.seq: r.line for r in live.ticker_lines(topic).collect()}
+    payloads = {r.seq: bytes(r.value).decode() for r in topic.where(F.col("seq").isin(list(got))).select("seq", "value").collect()}
+    assert got == {seq: _python_line(p) for seq, p in payloads.items()}

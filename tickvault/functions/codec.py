@@ -47,21 +47,30 @@ def _plain_number_text(raw: Column) -> Column:
     )
 
 
-def ticker_line(value: Column | str = "value") -> Column:
-    """``[time] SYMBOL | Close: $close | Volume: 1,234,567`` for one message.
+def raw_close(value: Column | str = "value") -> Column:
+    """The message's close as text, as the JSON reader renders it.
 
-    The close is the message's own number, unrounded; the volume is grouped
-    by thousands with commas.
+    Unlike a JSON path lookup, this reader accepts NaN and Infinity elsewhere
+    in the message.
     """
     v = F.col(value) if isinstance(value, str) else value
-    close_text = _plain_number_text(F.get_json_object(v.cast("string"), "$.close"))
+    return F.from_json(v.cast("string"), "close string")["close"]
+
+
+def ticker_line(close_raw: Column | str = "close_raw") -> Column:
+    """``[time] SYMBOL | Close: $close | Volume: 1,234,567`` for one message.
+
+    ``close_raw`` is the close as :func:`raw_close` gives it; it is printed
+    unrounded.  The volume is grouped by thousands with commas.
+    """
+    c = F.col(close_raw) if isinstance(close_raw, str) else close_raw
     return F.concat(
         F.lit("["),
         F.col("timestamp"),
         F.lit("] "),
         F.col("symbol"),
         F.lit(" | Close: $"),
-        close_text,
+        _plain_number_text(c),
         F.lit(" | Volume: "),
         F.format_number(F.col("volume"), 0),
     )

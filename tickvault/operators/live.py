@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickvault import schemas as S
 from tickvault.functions import arithmetic as A
 from tickvault.functions import codec
+from tickvault.functions.plan import with_computed
 
 # Reasons a message is not applied, in the order they are tested.
 UNDECODABLE = "undecodable"
@@ -153,5 +154,6 @@ def accepted_bars(topic: DataFrame) -> DataFrame:
 
 def ticker_lines(topic: DataFrame) -> DataFrame:
     """One readable ticker line per complete message."""
-    decoded = decode_messages(topic, keep=["value"])
-    return drop_incomplete(decoded).select("seq", codec.ticker_line("value").alias("line"))
+    complete_rows = drop_incomplete(decode_messages(topic, keep=["value"]))
+    with_close = with_computed(complete_rows, close_raw=codec.raw_close("value"))
+    return with_close.select("seq", codec.ticker_line("close_raw").alias("line"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvault import schemas as S
 from tickvault import session as W
-from tickvault.functions import codec
 from tickvault.operators import live, reports
 from tickvault.plans import history, store
 from tickvault.sources import tables
@@ -57,8 +56,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
 def ticker_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A readable ticker line per complete topic message, rendered on the stream."""
     ws = W.new_workspace(spark, "ticker")
-    decoded = live.decode_messages(topic_stream(spark, folder), keep=["value"])
-    lines = live.drop_incomplete(decoded).select("seq", codec.ticker_line("value").alias("line"))
+    lines = live.ticker_lines(topic_stream(spark, folder))
     _to_files(lines, ws.sub("out"), ws.sub("checkpoint"))
     return spark.read.schema("seq long, line string").parquet(ws.sub("out"))
 
