@@ -58,7 +58,7 @@ def test_float_price_is_stored_from_its_exact_value(spark):
     assert df.select(A.storage_price("f").alias("d")).first().d == Decimal("1500.0699")
 
 
-def test_storage_day_depends_on_key_only(spark):
-    df = spark.createDataFrame([("2031-03-05 09:31:00",), ("2031-03-05T09:31:00",), ("junk",), ("",)], "t string")
-    got = [r.d for r in df.select(A.storage_day("t").alias("d")).collect()]
-    assert got == ["2031-03-05", "2031-03-05", "unknown", "unknown"]
+def test_storage_partition_depends_on_key_only(spark):
+    df = spark.createDataFrame([("2031-03-05 09:31:00",), ("2031-03-05T09:31:00",), ("2031-03-05",), ("junk",), ("",)], "t string")
+    got = [r.d for r in df.select(A.storage_partition("t").alias("d")).collect()]
+    assert got == ["2031-03-05 09", "2031-03-05T09", "2031-03-05", "unknown", "unknown"]

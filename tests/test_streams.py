@@ -95,3 +95,21 @@ def test_publish_round_trips_through_decode(spark, sf0001):
         d = decoded[rid]
         assert (d.symbol, d.timestamp, d.volume) == (row.symbol, row.timestamp, row.volume)
         assert d.close == pytest.approx(row.close, rel=1e-6)
+
+
+def test_latest_snapshot_stays_current_across_batches(spark, sf0001):
+    from tickvault.operators import reports
+
+    ws = W.new_workspace(spark, "latest-test")
+    primary = store.primary_from_store(spark, ws, sf0001)
+    topic = tables.read_topic(spark, sf0001)
+    n = topic.agg(F.max("seq")).first()[0] + 1
+    topic_dir = ws.sub("topic")
+    run = streams.IngestRun(spark, ws, primary, latest=True)
+    for lo, hi in [(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]:
+        land(topic, topic_dir, lo, hi)
+    run.run(tables.stream_topic(spark, topic_dir, files_per_batch=1))
+    from tickvault.streaming import ingest
+
+    snapshot = ingest.latest_snapshot(spark, run.sink.latest)
+    assert business(snapshot) == business(reports.latest_per_symbol(primary.business()))

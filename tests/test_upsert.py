@@ -81,24 +81,24 @@ def test_ids_survive_updates_and_new_ids_are_unique(spark, workspace):
     assert len(set(after.values())) == len(after)
 
 
-def test_untouched_days_are_not_rewritten(spark, workspace):
+def test_untouched_partitions_are_not_rewritten(spark, workspace):
     t = new_table(spark, workspace)
     rows = [bar(i, "X", f"2031-01-0{d} 10:00:00", "1", "1", "1", "1", 1, "0", "FLAT", "0", "LOW") for i, d in enumerate(range(1, 5))]
     t.upsert(fold.fold_revisions(spark.createDataFrame(rows, BAR), count_as=None), writer="w", batch="0")
     stamps = {r.timestamp: r.processed_at for r in t.read().collect()}
-    files_before = set(spark.table(t.name).where("day = '2031-01-01'").inputFiles())
+    files_before = set(spark.table(t.name).where("bar_hour = '2031-01-01 10'").inputFiles())
     touch = [bar(10, "X", "2031-01-04 10:00:00", "5", "5", "5", "5", 5, "0", "FLAT", "0", "LOW")]
     t.upsert(fold.fold_revisions(spark.createDataFrame(touch, BAR), count_as=None), writer="w", batch="1")
-    assert set(spark.table(t.name).where("day = '2031-01-01'").inputFiles()) == files_before
+    assert set(spark.table(t.name).where("bar_hour = '2031-01-01 10'").inputFiles()) == files_before
     after = {r.timestamp: r.processed_at for r in t.read().collect()}
     assert after["2031-01-01 10:00:00"] == stamps["2031-01-01 10:00:00"]
 
 
 def test_stored_side_reads_only_touched_partitions(spark, workspace):
     t = new_table(spark, workspace)
-    stored = spark.table(t.name).where(F.col("day").isin(["2031-01-02"]))
+    stored = spark.table(t.name).where(F.col("bar_hour").isin(["2031-01-02 10"]))
     plan = stored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan and "2031-01-02" in plan
+    assert "PartitionFilters: [isnotnull(bar_hour" in plan and "2031-01-02 10" in plan
 
 
 def test_cut_short_publish_is_completed_on_retry(spark, workspace):

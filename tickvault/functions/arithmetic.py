@@ -78,14 +78,18 @@ def storage_price(c: Column | str) -> Column:
     return _col(c).try_cast(S.PRICE_TYPE)
 
 
-def storage_day(timestamp: Column | str) -> Column:
-    """Partition value of a bar: the date part of its time text.
-
-    It depends on the key alone and is never null, so a bar always lands in
-    the same partition.  Text that does not start with a date goes to one
-    catch-all partition.
+def storage_partition(timestamp: Column | str) -> Column:
+    """Partition value of a bar: the date and hour of its time text.
+
+    ``2031-03-05 15:59:00`` lands in ``2031-03-05 15``.  It depends on the key
+    alone and is never null, so a bar always lands in the same partition; text
+    with only a date keeps the date, and text that does not start with a date
+    goes to one catch-all partition.  An hour of all symbols is what a live
+    batch rewrites, so the partition size bounds its write amplification.
     """
     t = _col(timestamp)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(t, 1, 10)).otherwise(
-        F.lit("unknown")
+    return (
+        F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}"), F.substring(t, 1, 13))
+        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(t, 1, 10))
+        .otherwise(F.lit("unknown"))
     )

@@ -111,5 +111,5 @@ STORED_DDL = f"""
     price_range {PRICE_SQL},
     volume_category VARCHAR({LABEL_MAX_CHARS}),
     processed_at TIMESTAMP_NTZ,
-    day STRING
+    bar_hour STRING
 """

@@ -1,6 +1,6 @@
 """A keyed bar table on Parquet with a crash-safe partial upsert.
 
-The table is a catalog table partitioned by the date part of the bar time.
+The table is a catalog table partitioned by the date and hour of the bar time.
 Its DDL records the storage limits (VARCHAR lengths) and table properties
 record the key and the highest id handed out.  Parquet has no MERGE, so an
 upsert is:
@@ -30,31 +30,31 @@ from pyspark.sql import types as T
 
 from tickvault import schemas as S
 from tickvault import session as W
-from tickvault.functions.arithmetic import storage_day
+from tickvault.functions.arithmetic import storage_partition
 from tickvault.operators.merge import assign_ids, merge_bars, run_stamp
 
 KEY_PROPERTY = "tickvault.key"
 MAX_ID_PROPERTY = "tickvault.max_id"
 PUBLISHED = "_PUBLISHED"
-# Beyond this many touched days the stored side is read whole rather than
-# filtered by a literal list of partitions.
-MAX_PRUNED_DAYS = 20_000
+# Beyond this many touched partitions the stored side is read whole rather
+# than filtered by a literal list of partitions.
+MAX_PRUNED_PARTITIONS = 100_000
 
 # Stage files: the stored columns, the merge status and the partition value,
 # declared so that the day text is never re-inferred as a date.
 STAGE_SCHEMA = T.StructType(
     S.STORED_SCHEMA.fields
-    + [T.StructField("status", T.StringType()), T.StructField("day", T.StringType())]
+    + [T.StructField("status", T.StringType()), T.StructField("bar_hour", T.StringType())]
 )
 
 
-def touched_days(rows: DataFrame, cap: int = MAX_PRUNED_DAYS) -> list[str] | None:
-    """Partition values a batch touches, or None when there are more than ``cap``.
+def touched_partitions(rows: DataFrame, cap: int = MAX_PRUNED_PARTITIONS) -> list[str] | None:
+    """Partition values (date and hour) a batch touches, or None above ``cap``.
 
     The list is bounded by the calendar, not by the data, and the cap keeps
     even that bound explicit; None means "read every partition".
     """
-    days = [r[0] for r in rows.select(storage_day("timestamp").alias("d")).distinct().limit(cap + 1).collect()]
+    days = [r[0] for r in rows.select(storage_partition("timestamp").alias("d")).distinct().limit(cap + 1).collect()]
     return None if len(days) > cap else days
 
 
@@ -86,7 +86,7 @@ class BarTable:
             return False
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({S.STORED_DDL}) USING parquet "
-            f"PARTITIONED BY (day) "
+            f"PARTITIONED BY (bar_hour) "
             f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(S.KEY)}', '{MAX_ID_PROPERTY}' = '-1')"
         )
         return True
@@ -123,8 +123,8 @@ class BarTable:
     def load(self, rows: DataFrame) -> None:
         """Append rows that already meet the table's rules (an initial import)."""
         self.create()
-        with_day = rows.select(*S.STORED).withColumn("day", storage_day("timestamp"))
-        with_day.hint("rebalance", "day").write.insertInto(self.name)
+        with_part = rows.select(*S.STORED).withColumn("bar_hour", storage_partition("timestamp"))
+        with_part.hint("rebalance", "bar_hour").write.insertInto(self.name)
         top = self.spark.table(self.name).agg(F.max("id")).collect()[0][0]
         self._reserve_ids(-1 if top is None else int(top))
 
@@ -150,7 +150,7 @@ class BarTable:
         # write options; without "dynamic" every other partition would go.
         self.spark.conf.set(key, "dynamic")
         try:
-            staged.select(*S.STORED, "day").write.insertInto(self.name, overwrite=True)
+            staged.select(*S.STORED, "bar_hour").write.insertInto(self.name, overwrite=True)
         finally:
             self.spark.conf.set(key, previous)
         W.touch(self.spark, f"{stage}/{PUBLISHED}")
@@ -179,25 +179,25 @@ class BarTable:
                 self._publish(done)
             return UpsertResult(done, -1, -1)
 
-        batch_rows = folded.select(*S.BUSINESS).withColumn("day", storage_day("timestamp")).persist()
+        batch_rows = folded.select(*S.BUSINESS).withColumn("bar_hour", storage_partition("timestamp")).persist()
         try:
-            days = touched_days(batch_rows)
+            days = touched_partitions(batch_rows)
             if days == []:
                 return UpsertResult(None, 0, 0)
             stored = self.spark.table(self.name)
             if days is not None:
-                stored = stored.where(F.col("day").isin(days))
+                stored = stored.where(F.col("bar_hour").isin(days))
             high = self.max_id()
-            merged = merge_bars(stored.select(*S.STORED), batch_rows.drop("day"), stamp or run_stamp())
+            merged = merge_bars(stored.select(*S.STORED), batch_rows.drop("bar_hour"), stamp or run_stamp())
             numbered = assign_ids(merged, high)
             stage = f"{base}/{uuid.uuid4().hex[:8]}"
-            # Cluster by day so each day lands in few files; adaptive execution
-            # splits a day that is larger than the advisory partition size.
+            # Cluster by partition so each lands in few files; adaptive execution
+            # splits one that is larger than the advisory partition size.
             (
-                numbered.withColumn("day", storage_day("timestamp"))
-                .hint("rebalance", "day")
-                .sortWithinPartitions("day", *S.KEY)
-                .write.partitionBy("day")
+                numbered.withColumn("bar_hour", storage_partition("timestamp"))
+                .hint("rebalance", "bar_hour")
+                .sortWithinPartitions("bar_hour", *S.KEY)
+                .write.partitionBy("bar_hour")
                 .parquet(stage)
             )
         finally:

@@ -11,7 +11,7 @@ commit) applies exactly once:
 * the upsert stages its result under the batch id and republishes a complete
   stage instead of merging again; a repeated merge would change nothing anyway.
 
-Only row counts and the list of touched days reach the Spark driver.
+Only row counts and the list of touched partitions reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault import schemas as S
 from tickvault import session as W
-from tickvault.functions.arithmetic import storage_day
+from tickvault.functions.arithmetic import storage_partition
 from tickvault.operators import fold, live, reports
 from tickvault.sources import tables
-from tickvault.sources.bar_table import BarTable, touched_days
+from tickvault.sources.bar_table import BarTable, touched_partitions
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -109,15 +109,20 @@ class LiveIngest:
             staged.unpersist()
 
     def _refresh_latest(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> None:
-        """New latest-bar snapshot: the previous one plus the days this batch touched."""
-        days = touched_days(accepted)
+        """New latest-bar snapshot: the previous one plus the partitions this batch touched.
+
+        The first snapshot is taken over the whole table; later ones read only
+        the partitions a batch touched, since other rows cannot have changed.
+        """
         table = self.table.spark.table(self.table.name)
-        touched = (table if days is None else table.where(F.col("day").isin(days))).select(*S.BUSINESS)
         previous = latest_snapshot(spark, self.latest)
-        if previous is not None:
-            # Rows on touched days are read fresh from the table instead.
-            previous = None if days is None else previous.where(~storage_day("timestamp").isin(days))
-        candidates = touched.unionByName(previous) if previous is not None else touched
+        parts = touched_partitions(accepted) if previous is not None else None
+        if parts is None:
+            candidates = table.select(*S.BUSINESS)
+        else:
+            touched = table.where(F.col("bar_hour").isin(parts)).select(*S.BUSINESS)
+            # Rows in touched partitions are read fresh from the table instead.
+            candidates = touched.unionByName(previous.where(~storage_partition("timestamp").isin(parts)))
         snapshot = reports.latest_per_symbol(candidates)
         _write_once(snapshot, f"{self.latest}/batch-{batch_id:012d}")
 
