@@ -8,7 +8,7 @@ upsert is:
 1. fold the incoming bars per key (done by the caller);
 2. read only the stored partitions the batch touches;
 3. full-outer-join them with the batch (:func:`merge_bars`) and number new keys;
-4. write the merged partitions to a stage folder named for the writer and batch;
+4. write the merged partitions' rows to a stage folder named for the writer and batch;
 5. raise the id high-water mark, then overwrite exactly those partitions from
    the stage (dynamic partition overwrite); untouched partitions are never
    rewritten.
@@ -24,14 +24,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.functions.arithmetic import storage_partition
-from tickvault.operators.merge import assign_ids, merge_bars, run_stamp
+from tickvault.operators.merge import INSERTED, UPDATED, assign_ids, merge_bars, run_stamp
 
 KEY_PROPERTY = "tickvault.key"
 MAX_ID_PROPERTY = "tickvault.max_id"
@@ -40,8 +40,9 @@ PUBLISHED = "_PUBLISHED"
 # than filtered by a literal list of partitions.
 MAX_PRUNED_PARTITIONS = 100_000
 
-# Stage files: the stored columns, the merge status and the partition value,
-# declared so that the day text is never re-inferred as a date.
+# Stage files: the stored columns, the merge status and the partition value.
+# A stage is one plain folder (files clustered by partition value), so reading
+# it back needs no partition discovery; only the publish writes partitions.
 STAGE_SCHEMA = T.StructType(
     S.STORED_SCHEMA.fields
     + [T.StructField("status", T.StringType()), T.StructField("bar_hour", T.StringType())]
@@ -123,9 +124,11 @@ class BarTable:
     def load(self, rows: DataFrame) -> None:
         """Append rows that already meet the table's rules (an initial import)."""
         self.create()
+        seen = Observation("load")
         with_part = rows.select(*S.STORED).withColumn("bar_hour", storage_partition("timestamp"))
+        with_part = with_part.observe(seen, F.max("id").alias("top"))
         with_part.hint("rebalance", "bar_hour").write.insertInto(self.name)
-        top = self.spark.table(self.name).agg(F.max("id")).collect()[0][0]
+        top = seen.get.get("top")
         self._reserve_ids(-1 if top is None else int(top))
 
     def _stage_dir(self, writer: str, batch: str) -> str:
@@ -190,6 +193,14 @@ class BarTable:
             high = self.max_id()
             merged = merge_bars(stored.select(*S.STORED), batch_rows.drop("bar_hour"), stamp or run_stamp())
             numbered = assign_ids(merged, high)
+            # Counts and the highest id are gathered while the stage is written.
+            seen = Observation("upsert")
+            numbered = numbered.observe(
+                seen,
+                F.count_if(F.col("status") == INSERTED).alias("inserted"),
+                F.count_if(F.col("status") == UPDATED).alias("updated"),
+                F.max("id").alias("top"),
+            )
             stage = f"{base}/{uuid.uuid4().hex[:8]}"
             # Cluster by partition so each lands in few files; adaptive execution
             # splits one that is larger than the advisory partition size.
@@ -197,26 +208,17 @@ class BarTable:
                 numbered.withColumn("bar_hour", storage_partition("timestamp"))
                 .hint("rebalance", "bar_hour")
                 .sortWithinPartitions("bar_hour", *S.KEY)
-                .write.partitionBy("bar_hour")
-                .parquet(stage)
+                .write.parquet(stage)
             )
         finally:
             batch_rows.unpersist()
 
-        staged = self.read_stage(stage)
-        counts = {
-            r["status"]: (r["n"], r["top"])
-            for r in staged.groupBy("status").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).collect()
-        }
-        top = max((v[1] for v in counts.values() if v[1] is not None), default=-1)
-        self._reserve_ids(int(top))
+        metrics = seen.get
+        top = metrics.get("top")
+        self._reserve_ids(-1 if top is None else int(top))
         if on_staged is not None:
             on_staged(stage)
         self._publish(stage)
         if not keep_stage:
             W.remove_own(self.spark, stage)
-        return UpsertResult(
-            stage if keep_stage else None,
-            counts.get("inserted", (0, None))[0],
-            counts.get("updated", (0, None))[0],
-        )
+        return UpsertResult(stage if keep_stage else None, int(metrics["inserted"]), int(metrics["updated"]))
