@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions import arithmetic as A
 
+# Made-up price pairs where the two paths round differently:
 # (open, close, live change, live movement, backfill change, backfill movement)
 ROUNDING_CASES = [
     (100.004, 100.006, 0.01, "UP", 0.0, "FLAT"),

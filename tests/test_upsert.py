@@ -18,7 +18,7 @@ def bar(seq, symbol, ts, o, h, l, c, v, pc, mv, pr, vc):
     return (seq, symbol, ts, D(o), D(h), D(l), D(c), v, None if pc is None else D(pc), mv, None if pr is None else D(pr), vc)
 
 
-# Two accepted writes of one key (the third write of the worked case is rejected upstream).
+# Two accepted writes of one key, made up for the test (a third, rejected write never reaches the fold).
 WRITES = [
     bar(2, "AAPL", "2026-05-06 14:30:00", "10", "11", "9", "10.5", 500, "0.5", "UP", "2", "LOW"),
     bar(3, "AAPL", "2026-05-06 14:30:00", "20", "25", "18", "19", 200000, "-1", "DOWN", "7", "MEDIUM"),
