@@ -168,3 +168,12 @@ def test_fold_refuses_an_unknown_label(spark):
     rows = [bar(1, "A", "t", "1", "1", "1", "1", 1, "0", "SIDEWAYS", "0", "LOW")]
     with pytest.raises(Exception, match="unexpected movement label"):
         fold.fold_revisions(spark.createDataFrame(rows, BAR)).collect()
+
+
+def test_table_latest_reads_pruned_partitions_and_matches(spark, workspace, sf0001):
+    from tickvault.operators import reports
+    from tickvault.sources import tables
+
+    t = BarTable(spark, workspace.table("latest"), workspace.sub("stage"))
+    t.load(tables.read_stored(spark, sf0001))
+    assert business(t.latest()) == business(reports.latest_per_symbol(t.business()))

@@ -103,6 +103,21 @@ class BarTable:
     def business(self) -> DataFrame:
         return self.spark.table(self.name).select(*S.BUSINESS)
 
+    def latest(self) -> DataFrame:
+        """Each symbol's stored row with the greatest time text, reading little of the table.
+
+        First only ``(symbol, timestamp)`` is scanned to find each symbol's
+        newest key; full rows are then read only from the partitions that
+        hold those keys (usually the latest hour), joined on the key.
+        """
+        table = self.spark.table(self.name)
+        newest = table.groupBy("symbol").agg(F.max("timestamp").alias("timestamp"))
+        # One row per symbol, checkpointed so the partition list and the join see the same rows.
+        newest = W.checkpointed(newest.withColumn("bar_hour", storage_partition("timestamp")))
+        parts = [r[0] for r in newest.select("bar_hour").distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+        rows = table if len(parts) > MAX_PRUNED_PARTITIONS else table.where(F.col("bar_hour").isin(parts))
+        return rows.join(newest, ["symbol", "timestamp", "bar_hour"], "left_semi").select(*S.BUSINESS)
+
     # -- id high-water mark -------------------------------------------------
 
     def max_id(self) -> int:

@@ -118,7 +118,7 @@ class LiveIngest:
         previous = latest_snapshot(spark, self.latest)
         parts = touched_partitions(accepted) if previous is not None else None
         if parts is None:
-            candidates = table.select(*S.BUSINESS)
+            candidates = self.table.latest()
         else:
             touched = table.where(F.col("bar_hour").isin(parts)).select(*S.BUSINESS)
             # Rows in touched partitions are read fresh from the table instead.
