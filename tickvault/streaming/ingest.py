@@ -86,7 +86,8 @@ class LiveIngest:
             rejected = staged.where(F.col("stage") != live.ACCEPTED).select(
                 "seq", "value", F.col("stage").alias("reason")
             )
-            _write_once(rejected, f"{self.quarantine}/batch-{batch_id}")
+            # Rejects are a small share of a batch: let adaptive execution pack them into few files.
+            _write_once(rejected.hint("rebalance"), f"{self.quarantine}/batch-{batch_id}")
 
             accepted = staged.where(F.col("stage") == live.ACCEPTED)
             counts = staged.agg(
