@@ -40,3 +40,24 @@ def test_ids_keep_stored_values_and_new_ones_are_fresh(spark, sf001):
     new_ids = [v for k, v in ids.items() if k not in stored]
     assert len(set(ids.values())) == len(ids)
     assert not set(new_ids) & set(stored.values())
+
+
+def test_incremental_sync_matches_full_sync_after_changes(spark, sf0001):
+    import datetime as dt
+
+    from tickvault import session as W
+
+    ws = W.new_workspace(spark, "sync-test")
+    primary = store.primary_from_store(spark, ws, sf0001)
+    replica = store.replica_from_store(spark, ws, sf0001)
+    store.replicate(primary.read(), replica, writer="full")
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    primary.upsert(store.live_batch(spark, sf0001), writer="ingest", batch="0")
+    store.replicate(primary.read(), replica, writer="incremental", changed_since=before)
+
+    expected = store.replica_from_store(spark, W.new_workspace(spark, "sync-test-full"), sf0001)
+    store.replicate(primary.read(), expected, writer="full")
+    key = ["symbol", "timestamp"]
+    got = sorted(tuple(r) for r in replica.business().orderBy(*key).collect())
+    want = sorted(tuple(r) for r in expected.business().orderBy(*key).collect())
+    assert got == want

@@ -132,12 +132,19 @@ def sync_batch(primary: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where(F.col("reason").isNull()).drop("reason"), flagged
 
 
-def replicate(primary: DataFrame, replica: BarTable, writer: str = "sync") -> int:
+def replicate(primary: DataFrame, replica: BarTable, writer: str = "sync", changed_since=None) -> int:
     """Upsert every primary row into the replica, one way, deleting nothing.
 
     Keys only in the replica keep their rows, keys in both keep the replica's
-    id, open, high and low.  Returns the rows synced.
+    id, open, high and low.  Returns the rows synced.  With ``changed_since``
+    (a timestamp) only rows stamped after it, or never stamped, are synced:
+    the upsert is idempotent, so a row that has not changed since the last
+    sync would write nothing new, and only the partitions of changed rows are
+    rewritten.
     """
+    if changed_since is not None:
+        stamp = F.col("processed_at")
+        primary = primary.where(stamp.isNull() | (stamp > F.lit(changed_since).cast("timestamp_ntz")))
     accepted, _ = sync_batch(primary)
     accepted = accepted.persist()
     try:
