@@ -49,6 +49,7 @@ def test_audit_outcomes(landed):
     assert got[9] == ("other_interval", None)
     assert got[10] == ("not_json", None)
     assert got[11] == ("bad_bar", 1)
+    assert {o for o, _ in got.values()} <= set(R.OUTCOMES)
 
 
 def test_usable_responses(landed):

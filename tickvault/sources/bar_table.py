@@ -55,8 +55,8 @@ def touched_partitions(rows: DataFrame, cap: int = MAX_PRUNED_PARTITIONS) -> lis
     The list is bounded by the calendar, not by the data, and the cap keeps
     even that bound explicit; None means "read every partition".
     """
-    days = [r[0] for r in rows.select(storage_partition("timestamp").alias("d")).distinct().limit(cap + 1).collect()]
-    return None if len(days) > cap else days
+    parts = [r[0] for r in rows.select(storage_partition("timestamp").alias("p")).distinct().limit(cap + 1).collect()]
+    return None if len(parts) > cap else parts
 
 
 @dataclass
