@@ -92,3 +92,27 @@ def test_backfill_fields_and_conform(spark):
     assert rows[1].accepted and str(rows[1].price_change) == "0.1200" and rows[1].volume_category == "HIGH"
     assert rows[2].reason == "symbol_length"
     assert rows[3].reason == "price_out_of_range"
+
+
+def _python_series(status, interval, body):
+    if status != 200 or body is None:
+        return None
+    try:
+        top = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(top, dict):
+        return None
+    series = top.get(f"Time Series ({interval})")
+    if not isinstance(series, dict) or not all(isinstance(v, dict) for v in series.values()):
+        return None
+    return {t: {k: (x if isinstance(x, str) else json.dumps(x)) for k, x in e.items()} for t, e in series.items()}
+
+
+def test_response_scan_matches_python_json(spark, sf001):
+    from tickvault.sources import tables
+
+    resp = tables.read_responses(spark, sf001)
+    got = {r.response_id: r.series for r in R.response_scan(resp).collect()}
+    want = {r.response_id: _python_series(r.status, r.bar_interval, r.body) for r in resp.collect()}
+    assert got == want
