@@ -113,3 +113,31 @@ def test_latest_snapshot_stays_current_across_batches(spark, sf0001):
 
     snapshot = ingest.latest_snapshot(spark, run.sink.latest)
     assert business(snapshot) == business(reports.latest_per_symbol(primary.business()))
+
+
+def test_streamed_backfill_over_several_batches_equals_batch(spark, sf0001):
+    from tickvault.plans import history
+
+    ws = W.new_workspace(spark, "backfill-stream-test")
+    resp = tables.read_responses(spark, sf0001)
+    n = resp.agg(F.max("response_id")).first()[0] + 1
+    folder = ws.sub("responses")
+    for lo, hi in [(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]:
+        resp.where((F.col("response_id") >= lo) & (F.col("response_id") < hi)).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    targets = history.both_targets(spark, ws, sf0001)
+    sink = streams.BackfillBatches(spark, tables.read_watchlist(spark, sf0001), targets, "test-stream")
+    q = (
+        tables.stream_responses(spark, folder, files_per_batch=1)
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", ws.sub("ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+    expected_ws = W.new_workspace(spark, "backfill-batch-test")
+    expected = history.both_targets(spark, expected_ws, sf0001)
+    history.run_backfill(spark, sf0001, expected)
+    for name in ("primary", "replica"):
+        assert business(targets[name].read()) == business(expected[name].read())
