@@ -23,13 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a badly under-partitioned input over the cluster's cores.
 
     Parsing JSON payloads is CPU work per row; a landed file with a single
-    row group is one scan task.  When a scan yields under a quarter of the
+    row group is one scan task.  When a scan yields under half of the
     partitions the cluster can run at once, rows are dealt round-robin over
     all cores.  Inputs with more partitions pass through without a shuffle,
     so a large scan is never reshuffled just to match the core count.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 < target:
+    if df.rdd.getNumPartitions() * 2 < target:
         return df.repartition(target)
     return df
 
