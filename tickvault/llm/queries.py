@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from tickvault.llm.decontaminate import find_leaks
 from tickvault.llm.language import identify_languages
 from tickvault.llm.mixing import mix_sources
+from tickvault.llm.neighbours import top_products
+from tickvault.llm.pages import extract_main_text
+from tickvault.llm.quality import score_quality
 from tickvault.llm.simhash import near_copies
 from tickvault.llm.substrings import remove_repeats
+from tickvault.llm.urls import judge_urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +62,35 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, as told by a network that never saw the held-out third."""
     calls = identify_languages(_table(spark, folder, "documents"), ~held_out())
     return calls.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+#: Which parts of the web to take or leave, whatever their addresses say.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the terms in it."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being a good text; labels of the held-out third stay unseen."""
+    scores = score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held_out())
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products with all other vectors, for every 50th vector id."""
+    return top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    texts = extract_main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
