@@ -20,8 +20,8 @@ def bar(seq, symbol, ts, o, h, l, c, v, pc, mv, pr, vc):
 
 # Two accepted writes of one key, made up for the test (a third, rejected write never reaches the fold).
 WRITES = [
-    bar(2, "AAPL", "2026-05-06 14:30:00", "10", "11", "9", "10.5", 500, "0.5", "UP", "2", "LOW"),
-    bar(3, "AAPL", "2026-05-06 14:30:00", "20", "25", "18", "19", 200000, "-1", "DOWN", "7", "MEDIUM"),
+    bar(2, "QXZ", "2031-03-05 09:41:00", "10", "11", "9", "10.5", 500, "0.5", "UP", "2", "LOW"),
+    bar(3, "QXZ", "2031-03-05 09:41:00", "20", "25", "18", "19", 200000, "-1", "DOWN", "7", "MEDIUM"),
 ]
 
 
@@ -62,7 +62,7 @@ def test_any_split_into_batches_gives_the_same_row(spark, workspace, split):
 def test_incoming_null_overwrites(spark, workspace):
     t = new_table(spark, workspace)
     t.upsert(fold.fold_revisions(spark.createDataFrame(WRITES, BAR), count_as=None), writer="w", batch="0")
-    later = [bar(4, "AAPL", "2026-05-06 14:30:00", "30", "31", "29", "30", 1, None, None, None, "LOW")]
+    later = [bar(4, "QXZ", "2031-03-05 09:41:00", "30", "31", "29", "30", 1, None, None, None, "LOW")]
     t.upsert(fold.fold_revisions(spark.createDataFrame(later, BAR), count_as=None), writer="w", batch="1")
     r = t.read().first()
     assert r.movement is None and r.price_change is None and r.open == D("10.0000") and r.close == D("30.0000")

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickvault import schemas as S
+from tickvault.functions.plan import let
 
 
 def _col(c: Column | str) -> Column:
@@ -43,10 +44,15 @@ def backfill_difference(a: Column | str, b: Column | str) -> Column:
     The 64-bit difference is rounded to the nearest cent of its exact binary
     value with halves to even.  ``format_number`` with a fixed pattern does
     exactly that (``bround`` does not: it rounds the shortest decimal text,
-    so 2.675 would go up).  Adding 0.0 turns a rounded -0.0 into 0.0.
+    so 2.675 would go up).  Adding 0.0 turns a rounded -0.0 into 0.0.  A
+    difference beyond the 64-bit range stays infinite.
     """
-    text = F.call_function("format_number", _col(a) - _col(b), F.lit("0.00"))
-    return text.cast("double") + F.lit(0.0)
+
+    def cents(d: Column) -> Column:
+        text = F.call_function("format_number", d, F.lit("0.00"))
+        return F.when(F.abs(d) < F.lit(float("inf")), text.try_cast("double") + F.lit(0.0)).otherwise(d)
+
+    return let(_col(a) - _col(b), cents)
 
 
 def movement(change: Column | str) -> Column:
@@ -78,18 +84,18 @@ def storage_price(c: Column | str) -> Column:
     return _col(c).try_cast(S.PRICE_TYPE)
 
 
-def storage_partition(timestamp: Column | str) -> Column:
+def storage_partition(timestamp: Column | str, symbol: Column | str) -> Column:
     """Partition value of a bar: the date and hour of its time text.
 
     ``2031-03-05 15:59:00`` lands in ``2031-03-05 15``.  It depends on the key
     alone and is never null, so a bar always lands in the same partition; text
     with only a date keeps the date, and text that does not start with a date
-    goes to one catch-all partition.  An hour of all symbols is what a live
+    goes to one of 64 catch-all partitions by the key's hash.  An hour of all symbols is what a live
     batch rewrites, so the partition size bounds its write amplification.
     """
     t = _col(timestamp)
     return (
         F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}"), F.substring(t, 1, 13))
         .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(t, 1, 10))
-        .otherwise(F.lit("unknown"))
+        .otherwise(F.concat(F.lit("unknown-"), F.pmod(F.xxhash64(_col(symbol), t), F.lit(64)).cast("string")))
     )

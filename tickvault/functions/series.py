@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tickvault.functions.codec import strict_json
 from tickvault.functions.plan import let
 
 # Member names of one bar entry, in the order of the five bar fields.
@@ -34,15 +36,19 @@ def series_key(interval: Column | str) -> Column:
     return F.concat(F.lit("Time Series ("), i, F.lit(")"))
 
 
-def _last_wins(entries: Column) -> Column:
-    """Keep only the last entry of each key in an array of map entries."""
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda x: x["key"] == e["key"],
-        ),
-    )
+def _last_wins(m: Column) -> Column:
+    """Rebuild a map from the last entry of each key, found by sorting the keys with their places."""
+
+    def rebuilt(entries: Column) -> Column:
+        places = F.array_sort(F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("at"))))
+
+        def last(keys: Column) -> Column:
+            kept = F.filter(keys, lambda k, i: (i + 1 == F.size(keys)) | (F.get(keys, i + 1)["key"] != k["key"]))
+            return F.map_from_entries(F.transform(kept, lambda k: F.struct(k["key"], F.get(entries, k["at"])["value"])))
+
+        return let(places, last)
+
+    return let(F.map_entries(m), rebuilt)
 
 
 def dedupe_map(m: Column) -> Column:
@@ -50,23 +56,33 @@ def dedupe_map(m: Column) -> Column:
 
     JSON parsing keeps repeated members in document order; a plain lookup
     would see the first.  Maps without repeats (the common case) pass through
-    after an O(n) check; only maps with repeats pay the quadratic rebuild.
-    ``m`` should be a column reference (or a lambda variable), not a parse.
+    after an O(n) check.  ``m`` should be a column reference (or a lambda
+    variable), not a parse.
     """
     has_repeats = F.size(F.array_distinct(F.map_keys(m))) < F.size(m)
-    return F.when(has_repeats, F.map_from_entries(_last_wins(F.map_entries(m)))).otherwise(m)
+    return F.when(has_repeats, _last_wins(m)).otherwise(m)
 
 
 def top_members(body: Column) -> Column:
     """Top-level members of a JSON object body as text, or null when it is not an object."""
-    return F.from_json(body, "map<string,string>")
+    return strict_json(body, T.MapType(T.StringType(), T.StringType()))
 
 
 def raw_series(top: Column, interval: Column) -> Column:
-    """The series object named for ``interval`` (its last occurrence), parsed, repeats kept."""
+    """The series object named for ``interval`` (its last occurrence), parsed, repeats kept.
+
+    One entry that is not an object would make the reader drop the series, so such
+    a series is read entry by entry, and that entry has no fields.
+    """
     wanted = series_key(interval)
     series_text = F.try_element_at(F.filter(F.map_entries(top), lambda e: e["key"] == wanted), F.lit(-1))["value"]
-    return F.from_json(series_text, "map<string,map<string,string>>")
+
+    def parsed(text: Column) -> Column:
+        each = F.transform_values(F.from_json(text, "map<string,string>"), lambda k, v: F.coalesce(F.from_json(v, "map<string,string>"), no_fields))
+        return F.coalesce(F.from_json(text, "map<string,map<string,string>>"), each)
+
+    no_fields = F.create_map().cast("map<string,string>")
+    return let(series_text, parsed)
 
 
 def clean_series(raw: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault import schemas as S
@@ -39,18 +39,19 @@ def merge_bars(
     """Upsert a folded ``batch`` into ``stored`` rows under the partial-update rule.
 
     A key only in ``stored`` keeps its row (status ``stored``); a key only in the
-    batch is inserted (``inserted``, id left null for :func:`assign_ids`); a key
+    batch is inserted (``inserted``, with the batch's id, see :func:`assign_ids`); a key
     in both keeps its id, open, high and low and takes every other business
     column from the batch, nulls included (``updated``).  Presence is tested by
     a flag, never by ``coalesce``, so an incoming null overwrites.
     """
     stamp = stamp if stamp is not None else run_stamp()
     s = stored.select(*S.STORED).withColumn("_in_s", F.lit(True)).alias("s")
-    b = batch.select(*S.BUSINESS).withColumn("_in_b", F.lit(True)).alias("b")
+    new_id = F.col("id") if "id" in batch.columns else F.lit(None).cast("long").alias("id")
+    b = batch.select(new_id, *S.BUSINESS).withColumn("_in_b", F.lit(True)).alias("b")
     joined = s.join(b, on=S.KEY, how="full_outer")
     in_s = F.col("s._in_s").isNotNull()
     in_b = F.col("b._in_b").isNotNull()
-    cols = [F.col("s.id").alias("id"), F.col("symbol"), F.col("timestamp")]
+    cols = [F.when(in_s, F.col("s.id")).otherwise(F.col("b.id")).alias("id"), F.col("symbol"), F.col("timestamp")]
     for c in S.FIRST_WRITE:
         cols.append(F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
     for c in S.LAST_WRITE:
@@ -65,24 +66,17 @@ def merge_bars(
     return out.select(*ordered)
 
 
-def assign_ids(merged: DataFrame, base: Column | int, buckets: int = ID_BUCKETS) -> DataFrame:
-    """Give rows without an id a new one above ``base``; other ids never change.
+def assign_ids(batch: DataFrame, base: Column | int, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Give each row of a folded batch an id above ``base``, for keys that turn out to be new.
 
-    A new key lands in bucket ``b`` of its key hash and gets rank ``r`` within
-    the bucket (by key text), giving ``base + 1 + r * buckets + b``.  The pair
-    ``(r, b)`` is unique, so ids are unique and all exceed ``base`` (the
-    largest id in use).  The window is partitioned by bucket, so numbering
-    spreads over many tasks even when one symbol dominates.
+    A key lands in bucket ``b`` of its hash and gets rank ``r`` within the bucket
+    (by key text), giving ``base + 1 + r * buckets + b``.  The pair ``(r, b)`` is
+    unique, so ids are unique and all exceed ``base`` (the largest id in use).
+    Keys that are stored already keep their ids and leave gaps, which do no harm.
+    Numbering before the merge needs the batch alone and spreads over its buckets.
     """
-    from pyspark.sql.window import Window
-
     base_col = F.lit(base) if isinstance(base, int) else base
     bucket = F.pmod(F.xxhash64(*S.KEY), F.lit(buckets))
-    new = merged.where(F.col("id").isNull()).withColumn("_bucket", bucket)
-    w = Window.partitionBy("_bucket").orderBy(*S.KEY)
-    numbered = new.withColumn(
-        "id",
-        base_col + F.lit(1) + (F.row_number().over(w) - 1) * F.lit(buckets) + F.col("_bucket"),
-    ).drop("_bucket")
-    kept = merged.where(F.col("id").isNotNull())
-    return kept.unionByName(numbered.select(*merged.columns))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*S.KEY)) - 1
+    numbered = batch.withColumn("_bucket", bucket)
+    return numbered.withColumn("id", base_col + 1 + rank * F.lit(buckets) + F.col("_bucket")).drop("_bucket")

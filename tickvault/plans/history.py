@@ -34,13 +34,9 @@ def tracked_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restrict_to_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Rows whose ``symbol`` equals a watchlist symbol; repeats in the list do not repeat rows.
-
-    The watchlist grows with the data, so it is broadcast only after its size
-    has been checked.
-    """
+    """Rows whose ``symbol`` equals a watchlist symbol; repeats in the list do not repeat rows."""
     symbols = watchlist.select("symbol").distinct()
-    return rows.join(W.broadcast_if_small(symbols), "symbol", "left_semi")
+    return rows.join(symbols, "symbol", "left_semi")
 
 
 def response_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +118,7 @@ def backfill_batch(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows are written in order of response id, then time text; a key occurs at
     most once per response, so the response id orders the writes of a key.
     """
-    conformed = responses.conform_backfill(history)
+    conformed = W.checkpointed(responses.conform_backfill(history))
     accepted = conformed.where("accepted").drop("accepted", "reason")
     folded = fold.fold_revisions(accepted, order="response_id", count_as=None)
     return conformed, folded
@@ -159,12 +155,11 @@ def run_backfill(
 ) -> tuple[DataFrame, BackfillResult]:
     """Load all tracked history from the landed responses into the targets.
 
-    The batch is computed once and checkpointed to the shared folder, so both
-    targets read the same rows and a lost executor does not recompute it.
+    The typed bars are checkpointed to the shared folder, so responses are parsed
+    once for all targets and for the report, and a lost executor does not repeat it.
     """
     history = tracked_history(tables.read_responses(spark, folder), tables.read_watchlist(spark, folder))
     conformed, folded = backfill_batch(history)
-    folded = W.checkpointed(folded)
     return conformed, backfill_into(folded, targets, writer, on_staged=on_staged)
 
 
@@ -219,6 +214,8 @@ def backfill_load_report(spark: SparkSession, folder: str) -> DataFrame:
     ws = W.new_workspace(spark, "backfill-report")
     targets = both_targets(spark, ws, folder)
     conformed, result = run_backfill(spark, folder, targets)
+    if result.errors:
+        raise RuntimeError(f"backfill failed for {sorted(result.errors)}: {result.errors}")
     return load_report(spark, folder, conformed, result)
 
 

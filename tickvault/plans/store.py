@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas as S
 from tickvault import session as W
+from tickvault.functions.arithmetic import storage_price
 from tickvault.operators import fold, live, merge, reports
 from tickvault.plans.sql_parts import BARS, DECODED_CTE, merged_sql
 from tickvault.sources import tables
@@ -98,7 +99,7 @@ def primary_table_reset(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The whole topic as one folded live batch."""
-    return fold.fold_revisions(live.accepted_bars(tables.read_topic(spark, folder)), count_as=None)
+    return W.checkpointed(fold.fold_revisions(live.accepted_bars(tables.read_topic(spark, folder)), count_as=None))
 
 
 def _merged_with_status(spark: SparkSession, folder: str) -> tuple[BarTable, DataFrame]:
@@ -108,9 +109,9 @@ def _merged_with_status(spark: SparkSession, folder: str) -> tuple[BarTable, Dat
     table = t.read()
     if result.stage is None:
         return t, table.withColumn("status", F.lit(merge.STORED))
-    touched = t.read_stage(result.stage).select(*S.KEY, "status")
-    out = table.join(touched, S.KEY, "left").withColumn("status", F.coalesce("status", F.lit(merge.STORED)))
-    return t, out.select(*S.STORED, "status")
+    touched = t.read_stage(result.stage).select(*S.STORED, "status")
+    others = spark.table(t.name).where(~F.col("bar_hour").isin(result.partitions)).select(*S.STORED, F.lit(merge.STORED).alias("status"))
+    return t, touched.unionByName(others)
 
 
 def merge_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,13 +147,8 @@ def replicate(primary: DataFrame, replica: BarTable, writer: str = "sync", chang
         stamp = F.col("processed_at")
         primary = primary.where(stamp.isNull() | (stamp > F.lit(changed_since).cast("timestamp_ntz")))
     accepted, _ = sync_batch(primary)
-    accepted = accepted.persist()
-    try:
-        synced = accepted.count()
-        replica.upsert(accepted, writer=writer, batch="all")
-    finally:
-        accepted.unpersist()
-    return synced
+    result = replica.upsert(accepted, writer=writer, batch="all")
+    return result.inserted + result.updated
 
 
 def sync_and_report(spark: SparkSession, ws: W.Workspace, primary: DataFrame, replica: BarTable) -> DataFrame:
@@ -214,21 +210,28 @@ def upsert_one(table: BarTable, record: dict, stamp=None) -> bool:
     True once the row is written (inserted or updated, ``processed_at``
     stamped).  A single record is a batch of one.
     """
-    spark = table.spark
-    row = spark.createDataFrame([tuple(record.get(c) for c in S.BUSINESS)], _BUSINESS_SCHEMA)
+    values = [None if v is None else float(v) if c in _PRICE_COLUMNS else v for c, v in ((c, record.get(c)) for c in S.BUSINESS)]
+    row = table.spark.createDataFrame([tuple(values)], _RECORD_SCHEMA)
     required = F.lit(True)
     for c in S.RAW_FIELDS:
         required = required & F.col(c).isNotNull()
-    flagged = row.withColumn("reason", F.when(~required, F.lit("missing_value")).otherwise(live.rejection_reason()))
-    ok = flagged.where(F.col("reason").isNull()).drop("reason")
+    fits = F.lit(True)
+    for c in _PRICE_COLUMNS:
+        fits = fits & (F.col(c).isNull() | storage_price(c).isNotNull())
+    flagged = row.withColumn("reason", F.when(~required | ~fits, F.lit("refused")).otherwise(live.rejection_reason()))
+    ok = flagged.where(F.col("reason").isNull())
+    ok = ok.select(*(storage_price(c).alias(c) if c in _PRICE_COLUMNS else F.col(c) for c in S.BUSINESS))
     if ok.isEmpty():
         return False
     table.upsert(ok, writer="single", batch=uuid.uuid4().hex, stamp=stamp)
     return True
 
 
-_BUSINESS_SCHEMA = ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in S.STORED_SCHEMA.fields if f.name in S.BUSINESS
+_PRICE_COLUMNS = [f.name for f in S.STORED_SCHEMA.fields if f.dataType == S.PRICE_TYPE]
+_RECORD_SCHEMA = ", ".join(
+    f"{f.name} {'double' if f.name in _PRICE_COLUMNS else f.dataType.simpleString()}"
+    for f in S.STORED_SCHEMA.fields
+    if f.name in S.BUSINESS
 )
 
 

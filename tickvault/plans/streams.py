@@ -24,15 +24,12 @@ from tickvault.plans.sql_parts import BARS, DECODED_CTE, LIVE_FROM_DECODED_CTE,
 
 def topic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The landed topic table of ``folder`` as a stream from its first message."""
-    return tables.stream_topic(
-        spark, folder, options={"pathGlobFilter": f"{tables.TOPIC}.parquet"}, files_per_batch=files_per_batch
-    )
+    return tables.stream_topic(spark, tables.stream_path(folder, tables.TOPIC), files_per_batch=files_per_batch)
 
 
 def response_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The landed response table of ``folder`` as a stream."""
-    reader = spark.readStream.schema(S.RESPONSE_SCHEMA).option("pathGlobFilter", f"{tables.RESPONSES}.parquet")
-    return reader.parquet(folder)
+    return tables.stream_responses(spark, tables.stream_path(folder, tables.RESPONSES))
 
 
 def _to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
@@ -185,11 +182,7 @@ class BackfillBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         hist = history.tracked_history(batch, self.watchlist)
         _, folded = history.backfill_batch(hist)
-        folded = folded.persist()
-        try:
-            result = history.backfill_into(folded, self.targets, self.writer, batch=str(batch_id))
-        finally:
-            folded.unpersist()
+        result = history.backfill_into(folded, self.targets, self.writer, batch=str(batch_id))
         if result.errors:
             raise RuntimeError(f"backfill batch {batch_id} failed for {sorted(result.errors)}: {result.errors}")
 

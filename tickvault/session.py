@@ -11,7 +11,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -78,17 +77,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only when the side is proven to hold at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows; a larger side is left to
-    the planner, which shuffles it (and adaptive execution may still pick a
-    broadcast from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     return df.checkpoint(eager=True)

@@ -7,16 +7,17 @@ upsert is:
 
 1. fold the incoming bars per key (done by the caller);
 2. read only the stored partitions the batch touches;
-3. full-outer-join them with the batch (:func:`merge_bars`) and number new keys;
-4. write the merged partitions' rows to a stage folder named for the writer and batch;
-5. raise the id high-water mark, then overwrite exactly those partitions from
-   the stage (dynamic partition overwrite); untouched partitions are never
-   rewritten.
-
-If a run dies while publishing, the completed stage is published again on
-retry instead of merging against a half-replaced table.  Re-applying the same
-batch is harmless: first-write columns are already fixed and last-write columns
-are written again with the same values.
+3. number the batch's keys and full-outer-join both sides (:func:`merge_bars`);
+4. write the merged partitions' rows to a stage folder;
+5. mark the stage, raise the id high-water mark, then overwrite exactly those
+   partitions from the stage; untouched partitions are never rewritten.
+
+A run can stop anywhere.  The next upsert of the table, whoever makes it, first
+looks at the stage that was left: a marked one may be half published, so it is
+published again; an unmarked one changed nothing and is passed over.  Then the new
+batch is merged, always.  Applying a batch again is harmless: first-write columns are
+already fixed and last-write columns are written again with the same values.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -35,11 +36,8 @@ from tickvault.operators.merge import INSERTED, UPDATED, assign_ids, merge_bars,
 
 KEY_PROPERTY = "tickvault.key"
 MAX_ID_PROPERTY = "tickvault.max_id"
-PUBLISHED = "_PUBLISHED"
-# Beyond this many touched partitions the stored side is read whole rather
-# than filtered by a literal list of partitions.
-MAX_PRUNED_PARTITIONS = 100_000
-
+PUBLISHING = "_PUBLISHING"
+CLOSED = "_CLOSED"
 # Stage files: the stored columns, the merge status and the partition value.
 # A stage is one plain folder (files clustered by partition value), so reading
 # it back needs no partition discovery; only the publish writes partitions.
@@ -49,21 +47,17 @@ STAGE_SCHEMA = T.StructType(
 )
 
 
-def touched_partitions(rows: DataFrame, cap: int = MAX_PRUNED_PARTITIONS) -> list[str] | None:
-    """Partition values (date and hour) a batch touches, or None above ``cap``.
-
-    The list is bounded by the calendar, not by the data, and the cap keeps
-    even that bound explicit; None means "read every partition".
-    """
-    parts = [r[0] for r in rows.select(storage_partition("timestamp").alias("p")).distinct().limit(cap + 1).collect()]
-    return None if len(parts) > cap else parts
+def touched_partitions(rows: DataFrame) -> list[str]:
+    """Partition values (date and hour) that a batch touches; the calendar bounds their number."""
+    return [r[0] for r in rows.select(storage_partition("timestamp", "symbol").alias("p")).distinct().collect()]
 
 
 @dataclass
 class UpsertResult:
-    """What one upsert did: the stage it wrote and its row counts."""
+    """What one upsert did: its row counts, the partitions it rewrote and the stage, if kept."""
 
     stage: str | None
+    partitions: list[str]
     inserted: int
     updated: int
 
@@ -87,7 +81,7 @@ class BarTable:
             return False
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({S.STORED_DDL}) USING parquet "
-            f"PARTITIONED BY (bar_hour) "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (bar_hour) "
             f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(S.KEY)}', '{MAX_ID_PROPERTY}' = '-1')"
         )
         return True
@@ -113,9 +107,9 @@ class BarTable:
         table = self.spark.table(self.name)
         newest = table.groupBy("symbol").agg(F.max("timestamp").alias("timestamp"))
         # One row per symbol, checkpointed so the partition list and the join see the same rows.
-        newest = W.checkpointed(newest.withColumn("bar_hour", storage_partition("timestamp")))
-        parts = [r[0] for r in newest.select("bar_hour").distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()]
-        rows = table if len(parts) > MAX_PRUNED_PARTITIONS else table.where(F.col("bar_hour").isin(parts))
+        newest = W.checkpointed(newest.withColumn("bar_hour", storage_partition("timestamp", "symbol")))
+        parts = [r[0] for r in newest.select("bar_hour").distinct().collect()]
+        rows = table.where(F.col("bar_hour").isin(parts))
         return rows.join(newest, ["symbol", "timestamp", "bar_hour"], "left_semi").select(*S.BUSINESS)
 
     # -- id high-water mark -------------------------------------------------
@@ -140,38 +134,31 @@ class BarTable:
         """Append rows that already meet the table's rules (an initial import)."""
         self.create()
         seen = Observation("load")
-        with_part = rows.select(*S.STORED).withColumn("bar_hour", storage_partition("timestamp"))
+        with_part = rows.select(*S.STORED).withColumn("bar_hour", storage_partition("timestamp", "symbol"))
         with_part = with_part.observe(seen, F.max("id").alias("top"))
         with_part.hint("rebalance", "bar_hour").write.insertInto(self.name)
         top = seen.get.get("top")
         self._reserve_ids(-1 if top is None else int(top))
 
-    def _stage_dir(self, writer: str, batch: str) -> str:
-        return f"{self.stage_root}/{self.name}/{writer}/{batch}"
-
-    def _completed_stage(self, base: str) -> str | None:
-        for attempt in W.list_dirs(self.spark, base):
-            path = f"{base}/{attempt}"
-            if W.path_exists(self.spark, f"{path}/_SUCCESS"):
-                return path
-        return None
+    def _recover(self) -> None:
+        """Finish the publish that a stopped run began, if any, and close every stage left behind."""
+        root = f"{self.stage_root}/{self.name}"
+        for name in W.list_dirs(self.spark, root):
+            stage = f"{root}/{name}"
+            if W.path_exists(self.spark, f"{stage}/{CLOSED}"):
+                continue
+            if W.path_exists(self.spark, f"{stage}/{PUBLISHING}"):
+                self._publish(stage)
+            W.touch(self.spark, f"{stage}/{CLOSED}")
 
     def read_stage(self, stage: str) -> DataFrame:
         return self.spark.read.schema(STAGE_SCHEMA).parquet(stage)
 
     def _publish(self, stage: str) -> None:
-        """Overwrite exactly the partitions present in the stage."""
+        """Overwrite exactly the partitions present in the stage (the table's own overwrite mode)."""
         staged = self.read_stage(stage)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        # Catalog inserts take the overwrite mode from the session, not from
-        # write options; without "dynamic" every other partition would go.
-        self.spark.conf.set(key, "dynamic")
-        try:
-            staged.select(*S.STORED, "bar_hour").write.insertInto(self.name, overwrite=True)
-        finally:
-            self.spark.conf.set(key, previous)
-        W.touch(self.spark, f"{stage}/{PUBLISHED}")
+        self._reserve_ids(staged.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0])
+        staged.select(*S.STORED, "bar_hour").write.insertInto(self.name, overwrite=True)
 
     def upsert(
         self,
@@ -184,56 +171,41 @@ class BarTable:
     ) -> UpsertResult:
         """Apply a folded batch (one row per key, eleven business columns).
 
-        ``writer`` and ``batch`` name the stage, so a retry of the same batch
-        by the same writer finds and republishes a completed stage.
+        ``folded`` is read twice, for its partitions and for the merge, so pass rows
+        that are cheap to read again.  ``writer`` and ``batch`` only name the stage.
         ``on_staged(path)`` is called once the stage is complete and before it
         is published, for checks on the staged rows.
         """
         self.create()
-        base = self._stage_dir(writer, batch)
-        done = self._completed_stage(base)
-        if done is not None:
-            if not W.path_exists(self.spark, f"{done}/{PUBLISHED}"):
-                self._publish(done)
-            return UpsertResult(done, -1, -1)
-
-        batch_rows = folded.select(*S.BUSINESS).withColumn("bar_hour", storage_partition("timestamp")).persist()
-        try:
-            days = touched_partitions(batch_rows)
-            if days == []:
-                return UpsertResult(None, 0, 0)
-            stored = self.spark.table(self.name)
-            if days is not None:
-                stored = stored.where(F.col("bar_hour").isin(days))
-            high = self.max_id()
-            merged = merge_bars(stored.select(*S.STORED), batch_rows.drop("bar_hour"), stamp or run_stamp())
-            numbered = assign_ids(merged, high)
-            # Counts and the highest id are gathered while the stage is written.
-            seen = Observation("upsert")
-            numbered = numbered.observe(
-                seen,
-                F.count_if(F.col("status") == INSERTED).alias("inserted"),
-                F.count_if(F.col("status") == UPDATED).alias("updated"),
-                F.max("id").alias("top"),
-            )
-            stage = f"{base}/{uuid.uuid4().hex[:8]}"
-            # Cluster by partition so each lands in few files; adaptive execution
-            # splits one that is larger than the advisory partition size.
-            (
-                numbered.withColumn("bar_hour", storage_partition("timestamp"))
-                .hint("rebalance", "bar_hour")
-                .sortWithinPartitions("bar_hour", *S.KEY)
-                .write.parquet(stage)
-            )
-        finally:
-            batch_rows.unpersist()
-
-        metrics = seen.get
-        top = metrics.get("top")
-        self._reserve_ids(-1 if top is None else int(top))
+        self._recover()
+        parts = touched_partitions(folded)
+        if not parts:
+            return UpsertResult(None, [], 0, 0)
+        stored = self.spark.table(self.name).where(F.col("bar_hour").isin(parts)).select(*S.STORED)
+        merged = merge_bars(stored, assign_ids(folded.select(*S.BUSINESS), self.max_id()), stamp or run_stamp())
+        # Counts are gathered while the stage is written.
+        seen = Observation("upsert")
+        merged = merged.observe(
+            seen,
+            F.count_if(F.col("status") == INSERTED).alias("inserted"),
+            F.count_if(F.col("status") == UPDATED).alias("updated"),
+        )
+        stage = f"{self.stage_root}/{self.name}/{writer}-{batch}-{uuid.uuid4().hex[:8]}"
+        # Cluster by partition so each lands in few files; adaptive execution
+        # splits one that is larger than the advisory partition size.
+        (
+            merged.withColumn("bar_hour", storage_partition("timestamp", "symbol"))
+            .hint("rebalance", "bar_hour")
+            .sortWithinPartitions("bar_hour", *S.KEY)
+            .write.parquet(stage)
+        )
         if on_staged is not None:
             on_staged(stage)
+        W.touch(self.spark, f"{stage}/{PUBLISHING}")
         self._publish(stage)
-        if not keep_stage:
+        if keep_stage:
+            W.touch(self.spark, f"{stage}/{CLOSED}")
+        else:
             W.remove_own(self.spark, stage)
-        return UpsertResult(stage if keep_stage else None, int(metrics["inserted"]), int(metrics["updated"]))
+        counts = seen.get
+        return UpsertResult(stage if keep_stage else None, parts, int(counts["inserted"]), int(counts["updated"]))

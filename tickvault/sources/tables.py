@@ -20,18 +20,18 @@ WATCHLIST = "watchlist"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a badly under-partitioned input over the cluster's cores.
+    """Deal rows over ``tickvault.input.partitions`` partitions, if the session sets that.
 
-    Parsing JSON payloads is CPU work per row; a landed file with a single
-    row group is one scan task.  When a scan yields under half of the
-    partitions the cluster can run at once, rows are dealt round-robin over
-    all cores.  Inputs with more partitions pass through without a shuffle,
-    so a large scan is never reshuffled just to match the core count.
+    Parsing payloads is work per row, and a small landed file is one scan task.  A session that
+    reads such files can ask for more tasks; by default nothing is shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < target:
-        return df.repartition(target)
-    return df
+    wanted = df.sparkSession.conf.get("tickvault.input.partitions", None)
+    return df.repartition(int(wanted)) if wanted else df
+
+
+def stream_path(folder: str, name: str) -> str:
+    """A pattern for one landed table, which a file stream reads alike whether it is a file or a folder of files."""
+    return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
 def table_path(folder: str, name: str) -> str:

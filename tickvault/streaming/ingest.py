@@ -8,8 +8,8 @@ commit) applies exactly once:
 
 * quarantine and report rows go to a folder named for the batch id and are
   skipped when that folder is already complete;
-* the upsert stages its result under the batch id and republishes a complete
-  stage instead of merging again; a repeated merge would change nothing anyway.
+* the upsert finishes what a stopped run left half published, then merges again,
+  which changes nothing the second time.
 
 Only row counts and the list of touched partitions reach the Spark driver.
 """
@@ -51,7 +51,7 @@ def _write_once(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` unless an earlier attempt already completed it."""
     if W.path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         return
-    df.write.mode("append").parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -118,12 +118,12 @@ class LiveIngest:
         table = self.table.spark.table(self.table.name)
         previous = latest_snapshot(spark, self.latest)
         parts = touched_partitions(accepted) if previous is not None else None
-        if parts is None:
+        if previous is None:
             candidates = self.table.latest()
         else:
             touched = table.where(F.col("bar_hour").isin(parts)).select(*S.BUSINESS)
             # Rows in touched partitions are read fresh from the table instead.
-            candidates = touched.unionByName(previous.where(~storage_partition("timestamp").isin(parts)))
+            candidates = touched.unionByName(previous.where(~storage_partition("timestamp", "symbol").isin(parts)))
         snapshot = reports.latest_per_symbol(candidates)
         _write_once(snapshot, f"{self.latest}/batch-{batch_id:012d}")
 
