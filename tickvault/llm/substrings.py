@@ -155,7 +155,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """
     anchors = rows.mapInArrow(_anchors(length), "anchor long, run long, row long, first long, size int, lead int")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
-    shared = shared.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
+    # Written first, so that the join reads both sides from a shuffle and can split an anchor of very many rows.
+    shared = staged(shared.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "repeated-anchors")
     hits = staged(anchors.join(shared, "anchor"), "shared-anchors")
     kinds = hits.where("differ").groupBy("anchor", "run")
     kinds = staged(kinds.agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "size", "lead")).alias("at")), "anchor-runs")
