@@ -65,6 +65,15 @@ def daily_bars(stored: DataFrame) -> DataFrame:
     )
 
 
+def window_bars(stored: DataFrame, minutes: int = 5) -> DataFrame:
+    """Bars of ``minutes`` minutes (a divisor of 60) per symbol, from stored one-minute bars."""
+    text = F.col("bar_time").cast("string")
+    start = F.floor(F.substring(text, 15, 2).cast("int") / minutes) * minutes
+    start = F.concat(F.substring(text, 1, 14), F.lpad(start.cast("string"), 2, "0"), F.lit(":00"))
+    windows = timed_bars(stored).groupBy("symbol", "trade_date", start.alias("window_start")).agg(*summary())
+    return windows.select("symbol", "window_start", *VALUES, "bars")
+
+
 def _ranked(days: DataFrame) -> DataFrame:
     """Add ``value_rank`` within each date; a date holds every symbol, so positions come from a ranged sort."""
     placed = with_positions(days.withColumn("_down", -F.col("traded_value")), ["trade_date", "_down"], "_at").drop("_down")

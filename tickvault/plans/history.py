@@ -241,6 +241,33 @@ def fanout_sink(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "target string, written long, rows long")
 
 
+def contradicted_prices(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Stored keys whose open, high or low differs from the newest accepted history, with both values.
+
+    The newest row of a key is the one with the largest ``response_id``.
+    """
+    newest = accepted.groupBy(*S.KEY).agg(*[F.max_by(c, "response_id").alias(f"new_{c}") for c in S.FIRST_WRITE])
+    old = stored.select(*S.KEY, *[F.col(c).alias(f"old_{c}") for c in S.FIRST_WRITE])
+    pairs = [f"{side}_{c}" for c in S.FIRST_WRITE for side in ("old", "new")]
+    differs = " OR ".join(f"old_{c} <> new_{c}" for c in S.FIRST_WRITE)
+    return old.join(newest, S.KEY).where(differs).select(*S.KEY, *pairs)
+
+
+def correct_from_history(accepted: DataFrame, table: BarTable) -> DataFrame:
+    """Write contradicted opens, highs and lows to ``table`` and return what was corrected."""
+    found = W.checkpointed(contradicted_prices(table.read(), accepted))
+    table.correct(found.select(*S.KEY, *[F.col(f"new_{c}").alias(c) for c in S.FIRST_WRITE]))
+    return found
+
+
+def history_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Opens, highs and lows of the primary table that newer history contradicts, corrected there."""
+    ws = W.new_workspace(spark, "corrections")
+    history = tracked_history(tables.read_responses(spark, folder), tables.read_watchlist(spark, folder))
+    accepted = responses.conform_backfill(history).where("accepted")
+    return correct_from_history(accepted, store.primary_from_store(spark, ws, folder))
+
+
 def rebuild_from_history(spark: SparkSession, folder: str) -> DataFrame:
     """Reset the primary table, create it empty and backfill all tracked history into it."""
     ws = W.new_workspace(spark, "rebuild")
@@ -331,6 +358,16 @@ REBUILT_TABLE_SQL = f"WITH {SERIES_CTE} SELECT {BARS} FROM backfill_fold"
 
 BACKFILL_WRITES_SQL = f"WITH {SERIES_CTE} SELECT count(*) FILTER (WHERE accepted) AS written FROM backfill_flagged"
 
+PRICE_CORRECTIONS_SQL = f"""WITH {SERIES_CTE}, newest AS (
+  SELECT symbol, timestamp, open::DECIMAL(10,4) AS open, high::DECIMAL(10,4) AS high, low::DECIMAL(10,4) AS low
+  FROM backfill_flagged WHERE accepted
+  QUALIFY row_number() OVER (PARTITION BY symbol, timestamp ORDER BY response_id DESC) = 1
+)
+SELECT symbol, timestamp, s.open AS old_open, n.open AS new_open, s.high AS old_high, n.high AS new_high,
+       s.low AS old_low, n.low AS new_low
+FROM bar_store s JOIN newest n USING (symbol, timestamp)
+WHERE (s.open, s.high, s.low) <> (n.open, n.high, n.low)"""
+
 LOAD_REPORT_SQL = f"""WITH {SERIES_CTE}, per_symbol AS (
   SELECT w.symbol, count(b.symbol) AS fetched, count(*) FILTER (WHERE b.accepted) AS saved
   FROM (SELECT DISTINCT symbol FROM watchlist) w LEFT JOIN backfill_flagged b USING (symbol)

@@ -16,9 +16,12 @@ from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.operators import live, reports
 from tickvault.plans import history, store
+from tickvault.plans.charts import bar_time_sql
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
 from tickvault.streaming import ingest, publish
+from tickvault.streaming.alerts import JumpAlerts, start_alerts
+from tickvault.streaming.windows import ChartWindows
 from tickvault.plans.sql_parts import BARS, DECODED_CTE, LIVE_FROM_DECODED_CTE, SERIES_CTE, merged_sql
 
 
@@ -147,6 +150,25 @@ def backfill_and_stream(spark: SparkSession, folder: str) -> DataFrame:
     return primary.business()
 
 
+def five_minute_bars_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute chart bars, kept current batch by batch while the topic is ingested."""
+    ws = W.new_workspace(spark, "live-windows")
+    run = IngestRun(spark, ws, store.primary_from_store(spark, ws, folder))
+    windows = ChartWindows(run.table, ws.sub("windows"))
+    windows.build()
+    run.sink.after_upsert = windows.refresh
+    run.run(topic_stream(spark, folder))
+    return windows.read()
+
+
+def price_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for bars that close at least 2% away from their symbol's last known price."""
+    ws = W.new_workspace(spark, "jump-alerts")
+    alerts = JumpAlerts(ws.sub("alerts"), ws.sub("current"))
+    start_alerts(topic_stream(spark, folder), alerts, ws.sub("checkpoint")).awaitTermination()
+    return alerts.read(spark)
+
+
 # -- publishing ----------------------------------------------------------------
 
 
@@ -212,6 +234,26 @@ SELECT m.seq, m.value, coalesce(f.reason, 'undecodable') AS reason
 FROM bar_messages m LEFT JOIN flagged f ON f.seq = m.seq
 WHERE f.seq IS NULL OR f.reason IS NOT NULL"""
 
+CHART_WINDOWS_SQL = f"""WITH {DECODED_CTE}, timed AS (
+  SELECT *, {bar_time_sql()} AS t
+  FROM ({merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM folded")}) WHERE t IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, t ORDER BY timestamp DESC) = 1
+)
+SELECT symbol, strftime(time_bucket(INTERVAL 5 MINUTE, t), '%Y-%m-%d %H:%M:%S') AS window_start,
+  arg_min(open, t) AS open, max(greatest(high, close)) AS high, min(least(low, close)) AS low,
+  arg_max(close, t) AS close, sum(volume)::BIGINT AS volume, count(*) AS bars
+FROM timed GROUP BY 1, 2"""
+
+JUMP_ALERTS_SQL = f"""WITH {DECODED_CTE}, timed AS (
+  SELECT seq, symbol, timestamp, close, {bar_time_sql()} AS t FROM accepted WHERE t IS NOT NULL
+), paired AS (
+  SELECT *, max({{'t': t, 'seq': seq, 'close': close}})
+    OVER (PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+  FROM timed
+)
+SELECT seq, symbol, timestamp, close, p.seq AS previous_seq, p.close AS previous_close
+FROM paired WHERE t > p.t AND close <> p.close AND abs(close - p.close) * 50 >= abs(p.close)"""
+
 BACKFILL_THEN_TOPIC_SQL = f"""WITH {SERIES_CTE}, {DECODED_CTE}
 {merged_sql(merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM backfill_fold"), f"SELECT {BARS} FROM folded")}"""
 

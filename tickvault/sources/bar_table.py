@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.functions.arithmetic import storage_partition
-from tickvault.operators.merge import INSERTED, UPDATED, assign_ids, merge_bars, run_stamp
+from tickvault.operators.merge import INSERTED, STORED, UPDATED, assign_ids, merge_bars, run_stamp
 
 KEY_PROPERTY = "tickvault.key"
 MAX_ID_PROPERTY = "tickvault.max_id"
@@ -160,6 +160,43 @@ class BarTable:
         self._reserve_ids(staged.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0])
         staged.select(*S.STORED, "bar_hour").write.insertInto(self.name, overwrite=True)
 
+    def _replace(self, rows: DataFrame, label: str, keep_stage: bool = False, on_staged=None) -> str | None:
+        """Stage the whole new content of some partitions, then publish it; returns the stage if kept."""
+        stage = f"{self.stage_root}/{self.name}/{label}-{uuid.uuid4().hex[:8]}"
+        # Cluster by partition so each lands in few files; adaptive execution
+        # splits one that is larger than the advisory partition size.
+        (
+            rows.withColumn("bar_hour", storage_partition("timestamp", "symbol"))
+            .hint("rebalance", "bar_hour")
+            .sortWithinPartitions("bar_hour", *S.KEY)
+            .write.parquet(stage)
+        )
+        if on_staged is not None:
+            on_staged(stage)
+        W.touch(self.spark, f"{stage}/{PUBLISHING}")
+        self._publish(stage)
+        if keep_stage:
+            W.touch(self.spark, f"{stage}/{CLOSED}")
+            return stage
+        W.remove_own(self.spark, stage)
+        return None
+
+    def correct(self, prices: DataFrame, stamp: Column | None = None) -> None:
+        """Set ``open``, ``high`` and ``low`` of stored keys, which an upsert never changes, and stamp those rows.
+
+        ``prices`` holds one row per key with all three prices; keys that are not stored add nothing.
+        """
+        self._recover()
+        parts = touched_partitions(prices)
+        if not parts:
+            return
+        stored = self.spark.table(self.name).where(F.col("bar_hour").isin(parts)).select(*S.STORED).alias("s")
+        joined = stored.join(prices.select(*S.KEY, *S.FIRST_WRITE, F.lit(True).alias("_new")).alias("p"), S.KEY, "left")
+        changes = {c: F.col(f"p.{c}") for c in S.FIRST_WRITE} | {"processed_at": stamp if stamp is not None else run_stamp()}
+        new = {c: F.when(F.col("_new"), changes[c]).otherwise(F.col(f"s.{c}")) for c in changes}
+        status = F.when(F.col("_new"), F.lit(UPDATED)).otherwise(F.lit(STORED))
+        self._replace(joined.select(*[new.get(c, F.col(c)).alias(c) for c in S.STORED], status.alias("status")), "correct")
+
     def upsert(
         self,
         folded: DataFrame,
@@ -190,22 +227,6 @@ class BarTable:
             F.count_if(F.col("status") == INSERTED).alias("inserted"),
             F.count_if(F.col("status") == UPDATED).alias("updated"),
         )
-        stage = f"{self.stage_root}/{self.name}/{writer}-{batch}-{uuid.uuid4().hex[:8]}"
-        # Cluster by partition so each lands in few files; adaptive execution
-        # splits one that is larger than the advisory partition size.
-        (
-            merged.withColumn("bar_hour", storage_partition("timestamp", "symbol"))
-            .hint("rebalance", "bar_hour")
-            .sortWithinPartitions("bar_hour", *S.KEY)
-            .write.parquet(stage)
-        )
-        if on_staged is not None:
-            on_staged(stage)
-        W.touch(self.spark, f"{stage}/{PUBLISHING}")
-        self._publish(stage)
-        if keep_stage:
-            W.touch(self.spark, f"{stage}/{CLOSED}")
-        else:
-            W.remove_own(self.spark, stage)
+        stage = self._replace(merged, f"{writer}-{batch}", keep_stage, on_staged)
         counts = seen.get
-        return UpsertResult(stage if keep_stage else None, parts, int(counts["inserted"]), int(counts["updated"]))
+        return UpsertResult(stage, parts, int(counts["inserted"]), int(counts["updated"]))

@@ -68,7 +68,8 @@ class LiveIngest:
     ``writer`` identifies this stream (tie it to the checkpoint) so stages,
     quarantine and reports of different streams never mix.  ``latest`` names
     an optional folder where each batch leaves a fresh snapshot of every
-    symbol's latest stored bar.
+    symbol's latest stored bar.  ``after_upsert(accepted)`` is called with a batch's
+    accepted bars once they are in the table, and again if the batch is run again.
     """
 
     table: BarTable
@@ -78,6 +79,7 @@ class LiveIngest:
     latest: str | None = None
     stamp: Column | None = None
     on_staged: object = None
+    after_upsert: object = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -99,6 +101,8 @@ class LiveIngest:
                 self.table.upsert(
                     folded, writer=self.writer, batch=str(batch_id), stamp=self.stamp, on_staged=self.on_staged
                 )
+                if self.after_upsert is not None:
+                    self.after_upsert(accepted)
                 if self.latest:
                     self._refresh_latest(spark, accepted, batch_id)
             status = "saved" if counts["accepted"] else "empty"
