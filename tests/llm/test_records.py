@@ -45,6 +45,8 @@ def test_products_match_brute_force(table):
     assert sorted(map(tuple, top_products(table(rows, schema), F.col("vec_id") % 10 == 0).collect())) == sorted(want)
     few = top_products(table(rows[:3], schema), F.col("vec_id") >= 0).collect()
     assert len(few) == 6
+    repeated = top_products(table([rows[0], *rows[:3]], schema), F.col("vec_id") == 0).collect()
+    assert sorted((r.rank, r.vec_id) for r in repeated) in ([(1, 1), (2, 2)], [(1, 2), (2, 1)])
     assert top_products(table([], schema), F.col("vec_id") >= 0).count() == 0
 
 

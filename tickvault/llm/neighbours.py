@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.llm.storage import staged
 
 SLICE = 8192
+BLOCK = 65536
 QUERIES_AT_ONCE = 512
 
 
@@ -82,19 +83,20 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     (how far queries lie from their pivot, and the k + 1 rows nearest to each pivot) give
     each group of queries a distance that holds enough neighbours.  A row goes only
     to groups where the triangle inequality doesn't put it beyond that distance.  Rows
-    of a group are dealt to slices of about 8,192, so a large group is shared by many tasks.
+    of a group are dealt to slices of about 8,192 and its queries to blocks of about 65,536,
+    and each task takes one block against one slice, however large the group.
 
     Rows whose vector is null, or has a null or non-finite component, take no
     part; shorter vectors count as filled up with zeros.  Fewer than ``k`` other
     rows give fewer results.  Repeated ids are left out together for their own query,
-    and each stays a candidate for others.
+    and each stays a candidate for others; equal rows ask once.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col("embedding").isNotNull()).where(finite)
     rows = staged(rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("asks"), whole.alias("v")), "vectors")
     squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    count, width, longest = rows.agg(F.count("*"), F.max(F.size("v")), F.max(squares)).first()
+    count, asking, width, longest = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("v")), F.max(squares)).first()
     result = "query_id long, vec_id long, score long"
     if not count or not width:
         empty = rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -137,9 +139,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
                 yield pa.RecordBatch.from_arrays(columns, ["cell", "asks", "vec_id", "v"])
 
     dealt = staged(rows.mapInArrow(assign, "cell int, asks boolean, vec_id long, v array<bigint>"), "cells")
-    slices = -(-count // SLICE)
-    stored = dealt.where("not asks").withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.lit(slices)).cast("int"))
-    asked = dealt.where("asks").withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    dealt_to = {"slice": -(-count // SLICE), "block": max(1, -(-asking // BLOCK))}
+
+    def spread(side: DataFrame, own: str, all_of: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64("vec_id"), F.lit(dealt_to[own])).cast("int")
+        return side.withColumn(own, own_part).withColumn(all_of, F.explode(F.sequence(F.lit(0), F.lit(dealt_to[all_of] - 1))))
+
+    task = ["cell", "slice", "block"]
+    stored, asked = spread(dealt.where("not asks"), "slice", "block"), spread(dealt.where("asks").distinct(), "block", "slice")
 
     def solve(asking: pa.Table, held: pa.Table) -> pa.Table:
         ids, values = np.asarray(held["vec_id"]), _matrix(held["v"], width)
@@ -153,7 +160,6 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
             found += [[np.full(len(at), own[row]), at, score] for row, at, score in _best(scores, ids, own, k)]
         return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
-    local = asked.groupBy("cell", "slice").cogroup(stored.groupBy("cell", "slice")).applyInArrow(solve, result)
-    order = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("low"), "vec_id")))
-    ranked = local.groupBy("query_id").agg(F.slice(order, 1, k).alias("best")).select("query_id", F.posexplode("best").alias("at", "hit"))
-    return ranked.select("query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.low")).alias("score"))
+    local = asked.groupBy(*task).cogroup(stored.groupBy(*task)).applyInArrow(solve, result)
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
