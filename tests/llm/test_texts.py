@@ -38,7 +38,8 @@ def odd_docs():
     return rows
 
 
-def test_removed_bytes_match_brute_force(table, odd_docs):
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_removed_bytes_match_brute_force(table, odd_docs, crowd):
     length = 60
     data = [(r[0], (r[1] or "").encode()) for r in odd_docs]
     seen = Counter(hash(t[i : i + length]) for _, t in data for i in range(len(t) - length + 1))
@@ -50,7 +51,7 @@ def test_removed_bytes_match_brute_force(table, odd_docs):
                 mask[i : i + length] = True
         kept = np.frombuffer(t, np.uint8)[~mask[:-1]].tobytes()
         want.append((doc, kept, len(t) - len(kept), int((np.diff(np.r_[False, mask].astype(int)) == 1).sum())))
-    got = [(r.doc.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(table(odd_docs, DOCS), length).collect()]
+    got = [(r.doc.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(table(odd_docs, DOCS), length, crowd).collect()]
     assert sorted(got) == sorted(want)
 
 

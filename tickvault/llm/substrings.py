@@ -15,6 +15,9 @@ from tickvault.llm.storage import staged
 
 BATCH_BYTES = 1 << 21
 
+#: Runs of one anchor that a task takes together, about 5 MB of text.
+CROWD = 1 << 14
+
 
 def anchored_runs(hashes: RollingHash, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings of ``length`` bytes that share an anchor: (anchor hash, first start, last start, anchor, run hash).
@@ -146,27 +149,45 @@ def _columns(pieces: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.
     return np.array(rows), np.array(firsts), np.array(leads), list(texts)
 
 
-def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+def repeated_spans(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     """(``row``, ``first``, ``size``): byte ranges that strings of ``length`` bytes with another occurrence cover.
 
     ``rows`` holds (``row`` BIGINT, ``text`` BINARY).  Strings that share an
     anchor come in runs.  A run that occurs twice as a whole is repeated, which
-    needs only its hash.  Different runs of one anchor are compared as texts.
+    needs only its hash.  Different runs of one anchor are compared as texts, in one
+    task if there are at most ``crowd`` runs.  The strings of a larger anchor, such as
+    a passage that a third of all texts share, are counted one by one instead.
     """
     anchors = rows.mapInArrow(_anchors(length), "anchor long, run long, row long, first long, size int, lead int")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high")).where("n > 1")
     # Written first, so that the join reads both sides from a shuffle and can split an anchor of very many rows.
-    shared = staged(shared.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "repeated-anchors")
+    shared = staged(shared.select("anchor", F.expr("low <> high").alias("differ"), (F.col("n") > crowd).alias("crowded")), "repeated-anchors")
     hits = staged(anchors.join(shared, "anchor"), "shared-anchors")
-    kinds = hits.where("differ").groupBy("anchor", "run")
+    kinds = hits.where("differ").groupBy("anchor", "run", "crowded")
     kinds = staged(kinds.agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "size", "lead")).alias("at")), "anchor-runs")
     whole = hits.where("not differ").select("row", "first", "size").union(
         hits.where("differ").join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"]).select("row", "first", "size")
     )
-    places = kinds.select("anchor", "at.*")
-    pieces = places.join(rows, "row").select("anchor", "row", "first", "lead", F.expr("substring(text, int(first) + 1, size)").alias("piece"))
-    pieces = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    return whole.union(pieces.mapInArrow(_repeats(length), "row long, first long, size int"))
+
+    def pieces(places: DataFrame) -> DataFrame:
+        piece = F.expr("substring(text, int(first) + 1, size)").alias("piece")
+        return places.select("anchor", "at.*").join(rows, "row").select("anchor", "row", "first", "lead", piece)
+
+    few = pieces(kinds.where("not crowded")).repartition("anchor").sortWithinPartitions("anchor")
+    spans = whole.union(few.mapInArrow(_repeats(length), "row long, first long, size int"))
+    crowded = kinds.where("crowded")
+    return spans if crowded.isEmpty() else spans.union(_counted_strings(staged(pieces(crowded), "crowded-runs"), length))
+
+
+def _counted_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """(``row``, ``first``, ``size``) of each string in the pieces that another piece holds too, by its hash.
+
+    Counts are combined before the shuffle, so a string that very many pieces hold burdens no task.
+    """
+    hashes = F.expr(f"transform(sequence(0, length(piece) - {length}), i -> xxhash64(substring(piece, i + 1, {length})))")
+    strings = pieces.select("row", "first", F.posexplode(hashes).alias("at", "string"))
+    again = staged(strings.groupBy("string").count().where("count > 1").select("string"), "crowded-strings")
+    return strings.join(again, "string").select("row", (F.col("first") + F.col("at")).alias("first"), F.lit(length).alias("size"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +208,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc", "kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> DataFrame:
     """Cut out of each text every byte that a string with another occurrence covers.
 
     A string has ``length`` bytes and counts if it also starts anywhere else, in
@@ -197,12 +218,13 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     of the text's UTF-8 bytes), ``n_removed`` and ``n_spans`` (maximal removed runs).
 
     A null text counts as empty.  Repeated rows repeat each other, so both lose
-    their texts.  Extra columns of any name stay inside ``doc``.
+    their texts.  Extra columns of any name stay inside ``doc``.  ``crowd`` bounds the
+    work of one task (see ``repeated_spans``) and changes no result.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     others = F.struct(*(c for c in docs.columns if c != "text"))
     source = docs.select(others.alias("doc"), F.xxhash64("doc_id", "text").alias("row"), text.alias("text"))
-    spans = repeated_spans(source.select("row", "text"), length)
+    spans = repeated_spans(source.select("row", "text"), length, crowd)
     spans = spans.groupBy("row").agg(F.collect_set(F.struct("first", "size")).alias("spans"))
     joined = source.join(spans, "row", "left").select("doc", "text", "spans")
     return joined.mapInArrow(_cut, f"doc {source.schema['doc'].dataType.simpleString()}, kept binary, n_removed long, n_spans long")
