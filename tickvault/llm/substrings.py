@@ -169,14 +169,12 @@ def repeated_spans(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFram
         hits.where("differ").join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"]).select("row", "first", "size")
     )
 
-    def pieces(places: DataFrame) -> DataFrame:
-        piece = F.expr("substring(text, int(first) + 1, size)").alias("piece")
-        return places.select("anchor", "at.*").join(rows, "row").select("anchor", "row", "first", "lead", piece)
-
-    few = pieces(kinds.where("not crowded")).repartition("anchor").sortWithinPartitions("anchor")
-    spans = whole.union(few.mapInArrow(_repeats(length), "row long, first long, size int"))
-    crowded = kinds.where("crowded")
-    return spans if crowded.isEmpty() else spans.union(_counted_strings(staged(pieces(crowded), "crowded-runs"), length))
+    # Written once, as fetching the runs' texts shuffles all texts.
+    piece = F.expr("substring(text, int(first) + 1, size)").alias("piece")
+    pieces = kinds.select("anchor", "crowded", "at.*").join(rows, "row").select("anchor", "crowded", "row", "first", "lead", piece)
+    pieces = staged(pieces, "run-texts")
+    few = pieces.where("not crowded").select("anchor", "row", "first", "lead", "piece").repartition("anchor").sortWithinPartitions("anchor")
+    return whole.union(few.mapInArrow(_repeats(length), "row long, first long, size int")).union(_counted_strings(pieces.where("crowded"), length))
 
 
 def _counted_strings(pieces: DataFrame, length: int) -> DataFrame:
