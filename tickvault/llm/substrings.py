@@ -17,6 +17,7 @@ BATCH_BYTES = 1 << 21
 
 #: Runs of one anchor that a task takes together, about 5 MB of text.
 CROWD = 1 << 14
+SALTS = 64
 
 
 def anchored_runs(hashes: RollingHash, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -165,9 +166,10 @@ def repeated_spans(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFram
     hits = staged(anchors.join(shared, "anchor"), "shared-anchors")
     kinds = hits.where("differ").groupBy("anchor", "run", "crowded")
     kinds = staged(kinds.agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "size", "lead")).alias("at")), "anchor-runs")
-    whole = hits.where("not differ").select("row", "first", "size").union(
-        hits.where("differ").join(kinds.where("n > 1").select("anchor", "run"), ["anchor", "run"]).select("row", "first", "size")
-    )
+    # One run of a crowded anchor can come very often too, so its rows are dealt over SALTS parts.
+    again = kinds.where("n > 1").select("anchor", "run", F.explode(F.expr(f"sequence(0, if(crowded, {SALTS - 1}, 0))")).alias("salt"))
+    dealt = hits.where("differ").withColumn("salt", F.expr(f"if(crowded, int(pmod(xxhash64(row, first), {SALTS})), 0)"))
+    whole = hits.where("not differ").union(dealt.join(again, ["anchor", "run", "salt"]).select(*hits.columns)).select("row", "first", "size")
 
     # Written once, as fetching the runs' texts shuffles all texts.
     piece = F.expr("substring(text, int(first) + 1, size)").alias("piece")
