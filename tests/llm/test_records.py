@@ -66,6 +66,17 @@ def test_articles_come_without_their_surroundings(table):
     assert [got[i] for i in range(20, 25)] == ["", "", "Only one text", "a < b", "Long main text of the page\nMore"]
 
 
+def test_names_of_elements_hide_no_part_of_an_article(table):
+    pages = {
+        '<body class="header-fixed"><p>One</p></body>': "One",
+        '<html class="search"><body class="sidebar-right menu"><main id="comments"><p>One</p></main></body></html>': "One",
+        '<article class="widget"><h2 id="related-work">Head</h2><h3 id="notice">Part</h3><section id="social-history"><p>One</p></section></article>': "Head\nPart\nOne",
+        '<article><p>One</p><div class="wide sidebar">Side</div><div role="navigation">Menu</div></article>': "One",
+    }
+    rows = [(i, f"http://{i}.org", page, None) for i, page in enumerate(pages)]
+    assert [r.text for r in extract_main_text(table(rows, PAGES)).orderBy("page_id").collect()] == list(pages.values())
+
+
 def test_tool_calls_are_linked_checked_and_ordered(table):
     tools = table([("find", "q", "string", True), ("find", "n", "integer", False), ("now", None, None, False)], "name string, parameter string, type string, required boolean")
     calls = table(

@@ -21,13 +21,16 @@ RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template",
 #: Elements that are never part of an article.
 OUTSIDE = frozenset(("aside", "button", "datalist", "dialog", "footer", "form", "head", "header", "menu", "nav", "object", "select", *RAW))
 
-#: Words in a class, id or role that mark what isn't the article.
+#: Classes, ids and roles that mark what isn't the article.  Longer names such as ``header-fixed`` or ``social-history`` say too little.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement advertisements adverts alert banner breadcrumb breadcrumbs comment comments complementary contentinfo"
     " cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices pagination popup promo promoted related replies"
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
 )
 
+#: Elements that hold or head the article, whatever they are called.
+PROPER = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5"
@@ -97,7 +100,7 @@ def blocks_of(page: str) -> list[Block]:
                 while open_tags and open_tags[-1][0] not in BLOCKS or open_tags and open_tags[-1][0] == "p":
                     open_tags.pop()
             names = _names(mark["names"])
-            outside = tag in OUTSIDE or any(part in OUTSIDE_NAMES for name in names for part in (name, *re.split(r"[-_]", name)[:1]))
+            outside = tag in OUTSIDE or tag not in PROPER and not OUTSIDE_NAMES.isdisjoint(names)
             if outside and tag not in BLOCKS:
                 close()
             open_tags.append((tag, ".".join((tag, *names)), outside))
