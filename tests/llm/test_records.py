@@ -77,6 +77,11 @@ def test_names_of_elements_hide_no_part_of_an_article(table):
     assert [r.text for r in extract_main_text(table(rows, PAGES)).orderBy("page_id").collect()] == list(pages.values())
 
 
+def test_all_sections_of_a_page_without_an_article_element_are_kept(table):
+    page = "<h1>Head</h1><div><section id='a'><p>One</p></section><nav>Menu</nav><section id='b'><p>Two is longer</p></section></div><p>End</p>"
+    assert [r.text for r in extract_main_text(table([(1, "http://a.org", page, None)], PAGES)).collect()] == ["Head\nOne\nTwo is longer\nEnd"]
+
+
 def test_tool_calls_are_linked_checked_and_ordered(table):
     tools = table([("find", "q", "string", True), ("find", "n", "integer", False), ("now", None, None, False)], "name string, parameter string, type string, required boolean")
     calls = table(

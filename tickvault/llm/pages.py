@@ -146,24 +146,13 @@ def deduce_templates(pages: DataFrame, least_pages: int) -> DataFrame:
 
 
 def main_text(page: str, template: frozenset[int]) -> str:
-    """The blocks of the page's article: in its article or main element, or else of the slot with the most text."""
+    """The blocks of the page's article: in its article or main element, or else in all slots of the page."""
     kept = [b for b in blocks_of(page) if not b.outside and not (template and _key(*b.path, "", b.text) in template)]
     for name in ("article", "main"):
         inside = [b for b in kept if any(p.split(".")[0] == name for p in b.path)]
         if inside:
             return "\n".join(b.text for b in inside)
-    sizes: Counter[tuple[str, ...]] = Counter()
-    for b in kept:
-        sizes[_slot(b.path)] += len(b.text)
-    best = max(sizes, key=lambda s: sizes[s], default=())
-    return "\n".join(b.text for b in kept if b.path[: len(best)] == best)
-
-
-def _slot(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The section around a block, without the elements that only shape text."""
-    containers = ("html", "body", "div", "section", "center", "table")
-    last = max((i for i, p in enumerate(path) if p.split(".")[0] in containers), default=-1)
-    return path[: last + 1]
+    return "\n".join(b.text for b in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
