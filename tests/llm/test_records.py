@@ -82,6 +82,30 @@ def test_all_sections_of_a_page_without_an_article_element_are_kept(table):
     assert [r.text for r in extract_main_text(table([(1, "http://a.org", page, None)], PAGES)).collect()] == ["Head\nOne\nTwo is longer\nEnd"]
 
 
+def test_templates_of_several_layouts_are_nested(table):
+    chance = "<p>By chance</p>"
+
+    def page(i):
+        join = "<div class='k1'>Join us</div>" if i % 2 else ""
+        more = "".join(f"<p>Part {i} {j}</p><div class='k2'>Read on</div>" for j in range(i % 3 + 1))
+        quote = "<p>Money</p>" if i < 5 else ""
+        return f"<body class='post-{i}'><p>World</p><p>Money</p><p>Sport</p>{join}<div><p>Story {i}</p>{more}</div>{quote}{chance * (i % 3 == 0)}</body>"
+
+    rows = [(i, f"http://a.org/{i}", page(i), None) for i in range(30)]
+    rows += [(40, "http://a.org/x", None, None), (41, "http://a.org/y", "", None), (42, "http://a.org/z", "<h1>Not found</h1>", None)]
+    got = {r.page_id: r.text for r in extract_main_text(table(rows, PAGES)).collect()}
+    for i in range(30):
+        parts = [f"Part {i} {j}" for j in range(i % 3 + 1)]
+        assert got[i].split("\n") == [f"Story {i}", *parts, *["Money"] * (i < 5), *["By chance"] * (i % 3 == 0)]
+    assert [got[i] for i in (40, 41, 42)] == ["", "", "Not found"]
+
+
+def test_edited_copies_of_an_article_are_no_template(table):
+    prose = [f"<p>{n} {'long sentence of the article ' * 5}</p>" for n in ("First", "Second", "Third")]
+    rows = [(i, f"http://a.org/{i}", f"<div>{''.join(prose)}<p>Copy {i}</p></div>", None) for i in range(15)]
+    assert all(len(r.text.split("\n")) == 4 for r in extract_main_text(table(rows, PAGES)).collect())
+
+
 def test_tool_calls_are_linked_checked_and_ordered(table):
     tools = table([("find", "q", "string", True), ("find", "n", "integer", False), ("now", None, None, False)], "name string, parameter string, type string, required boolean")
     calls = table(
