@@ -123,6 +123,14 @@ def test_edited_benchmark_items_are_found(table):
     assert find_leaks(table([], DOCS), table(items, "item_id long, text string, doc_id string")).count() == 0
 
 
+def test_items_with_many_inserted_words_are_found(table):
+    rng = random.Random(9)
+    words = text(rng, 300).split()
+    doc = " ".join([text(rng, 10), *words[:150], text(rng, 105), *words[150:], text(rng, 200)])
+    found = find_leaks(table([(1, doc, None, None, None)], DOCS), table([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)] and found[0].similarity >= 0.825
+
+
 def test_mix_meets_its_targets(table):
     rng = random.Random(4)
     docs = [(i, text(rng, rng.randint(1, 80)), None, rng.choice(["a", "b", "c", "é", None]), None) for i in range(1500)]

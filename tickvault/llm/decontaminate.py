@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +74,11 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     return best
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similarity of items and the passages of a text from (doc_id, item_id, text, item, starts)."""
+def _score(batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterator[pa.RecordBatch]:
+    """Similarity of items and the passages of a text from (doc_id, item_id, text, item, starts).
+
+    A passage has room for as many extra words as ``min_similarity`` allows, before and after.
+    """
     hashes = RollingHash(CHUNK + 1)
 
     def words(text: bytes) -> np.ndarray:
@@ -84,7 +89,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, sizes = np.zeros(len(batch), np.int64), np.ones(len(batch), np.int64)
         for row, (text, item, starts) in enumerate(zip(*batch.columns[2:], strict=True)):
             document, wanted = words(text.as_py()), words(item.as_py())
-            sizes[row], slack = max(len(wanted), 1), len(wanted) // 4 + 2
+            sizes[row], slack = max(len(wanted), 1), math.ceil(2 * (1 - min_similarity) * len(wanted)) + STEP
             for start in starts.as_py():
                 passage = document[max(0, start - slack) : max(0, start + STEP + len(wanted) + slack)]
                 pairs.append((row, wanted, passage))
@@ -125,6 +130,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_s
     places = hits.join(rare, "gram").groupBy("doc_id", "item_id").agg(F.collect_set(start).alias("starts"))
     pairs = staged(places, "leak-candidates").join(items, "item_id").join(texts, "doc_id")
     scored = pairs.select("doc_id", "item_id", "text", "item", "starts").mapInArrow(
-        _score, f"doc_id {doc_type}, item_id {item_type}, similarity double"
+        partial(_score, min_similarity=min_similarity), f"doc_id {doc_type}, item_id {item_type}, similarity double"
     )
     return scored.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
