@@ -131,6 +131,19 @@ def test_items_with_many_inserted_words_are_found(table):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)] and found[0].similarity >= 0.825
 
 
+def test_items_are_found_in_any_script(table):
+    rng = random.Random(10)
+
+    def run(first, n):
+        return "".join(chr(first + rng.randrange(40)) for _ in range(n))
+
+    items = {i: run(first, 40) for i, first in enumerate((0x4E00, 0x3042, 0x0E01))} | {3: "“one’s” own — “two’s” other… “three’s” last"}
+    docs = [(i, f"{run(0x5000, 30)}{item}。{run(0x5000, 30)}", None, None, None) for i, item in items.items() if i < 3]
+    docs.append((3, "so \"one's\" own - \"two's\" other... \"three's\" last", None, None, None))
+    found = find_leaks(table(docs, DOCS), table(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 1.0) for i in range(4)]
+
+
 def test_mix_meets_its_targets(table):
     rng = random.Random(4)
     docs = [(i, text(rng, rng.randint(1, 80)), None, rng.choice(["a", "b", "c", "é", None]), None) for i in range(1500)]

@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.llm.arrow import flat_bytes, runs
@@ -18,9 +18,18 @@ from tickvault.llm.storage import staged
 #: Bits of the filter that is sent to every task, whatever the benchmark's size.
 FILTER_BITS = 1 << 23
 STEP = 16
+#: Scripts written without spaces between words.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 SCORED_AT_ONCE = 256
 
 
+def _spaced(text: str) -> Column:
+    """The text in lower case with spaces between its words: runs of letters and digits, or single characters of ``UNSPACED``."""
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
+    # Looking a character's script up is slow, and these scripts begin at U+0E00.
+    return F.regexp_replace(words, rf"(?![\x00-\x{{DFF}}])([{UNSPACED}])", " $1 ").cast("binary")
+
+
 def _grams(size: int, filter_words: np.ndarray | None):
     """(id, word, gram) of each text; with a filter, only grams that may be among the wanted ones."""
 
@@ -104,7 +113,8 @@ def _score(batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterator
 def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """(``doc_id``, ``item_id``, ``similarity``) for each benchmark item that a document contains.
 
-    Words are compared in lower case without punctuation.  Seeds are runs of
+    Words are compared in lower case without punctuation; in scripts written without
+    spaces, each character is a word.  Seeds are runs of
     ``seed_words`` words that are rare for their item: the corpus holds them at most ten
     times as often as the item's median seed.  The measure is relative, so an item
     that leaked into very many documents keeps its seeds.  Where a document shares a
@@ -116,8 +126,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_s
     nothing.  Repeated rows and items with equal texts are found for each id;
     rows with equal ids count as one document.  Extra columns are ignored.
     """
-    texts = docs.select("doc_id", F.lower("text").cast("binary").alias("text")).where("text is not null")
-    items = benchmark.select("item_id", F.lower("text").cast("binary").alias("item")).where("item is not null").distinct()
+    texts = docs.select("doc_id", _spaced("text").alias("text")).where("text is not null")
+    items = benchmark.select("item_id", _spaced("text").alias("item")).where("item is not null").distinct()
     doc_type, item_type = (t.schema[0].dataType.simpleString() for t in (texts, items))
     grams = staged(items.mapInArrow(_grams(seed_words, None), f"id {item_type}, word long, gram long"), "item-grams")
     grams = grams.select(F.col("id").alias("item_id"), F.col("word").alias("place"), "gram")
