@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.llm.credentials import CLEAR_KINDS, find_credentials
 from tickvault.llm.decontaminate import find_leaks
 from tickvault.llm.language import identify_languages
 from tickvault.llm.mixing import mix_sources
 from tickvault.llm.neighbours import top_products
 from tickvault.llm.pages import extract_main_text
 from tickvault.llm.quality import score_quality
+from tickvault.llm.repetitions import collapse_runs
 from tickvault.llm.simhash import near_copies
 from tickvault.llm.substrings import remove_repeats
 from tickvault.llm.urls import judge_urls
@@ -94,3 +96,37 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page and its length in characters."""
     texts = extract_main_text(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def credentials_in_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each clear kind, and where all of them stand."""
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = (F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in CLEAR_KINDS)
+    found = find_credentials(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *counts, F.sha2(places(of(*CLEAR_KINDS)), 256).alias("base_sha256"), places(F.col("spans")).alias("spans")
+    )
+
+
+def repetitive_texts(docs: DataFrame) -> DataFrame:
+    """How each text repeats itself: its runs of repeating words, the longest of them, and what collapsing leaves."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("finer"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = collapse_runs(docs).withColumn("top", longest)
+    start, length, period = -F.col("top.before"), F.col("top.length"), -F.col("top.finer")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
