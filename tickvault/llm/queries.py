@@ -14,6 +14,7 @@ from tickvault.llm.language import identify_languages
 from tickvault.llm.mixing import mix_sources
 from tickvault.llm.neighbours import top_products
 from tickvault.llm.pages import extract_main_text
+from tickvault.llm.prefixes import end_digests, prefix_trie
 from tickvault.llm.quality import score_quality
 from tickvault.llm.repetitions import collapse_runs
 from tickvault.llm.simhash import near_copies
@@ -130,3 +131,11 @@ def repetitive_texts(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of conversations, what a cache of it saves, and which conversations end there."""
+    nodes, ends = prefix_trie(turns, conversations)
+    found = nodes.join(end_digests(ends), ["depth", "prefix"], "left")
+    none = F.sha2(F.lit(""), 256)
+    return found.drop("prefix").withColumn("ends_sha256", F.coalesce("ends_sha256", none))
