@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tickvault.llm import prefixes
 from tickvault.llm.prefixes import end_digests, prefix_trie
 from tickvault.llm.tours import list_places, running
 
@@ -32,7 +33,8 @@ def trie_by_loops(said):
 
 
 @pytest.mark.parametrize("short", [3, 1000])
-def test_nodes_equal_plain_loops(table, short):
+def test_nodes_equal_plain_loops(table, monkeypatch, short):
+    monkeypatch.setattr(prefixes, "SPAN", 7)
     rng = random.Random(short)
     said = {conv: tuple((rng.choice("ua"), rng.choice(["é", "no", ""])) for _ in range(rng.choice([0, 1, 2, 3, 9]))) for conv in range(40)}
     rows = [(conv, turn, role or None, text or None, "x") for conv, turns in said.items() for turn, (role, text) in enumerate(turns)]

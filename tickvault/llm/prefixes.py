@@ -36,6 +36,8 @@ def _beginnings(turns: DataFrame) -> DataFrame:
     return named.select("conv_id", "depth", F.struct(F.col("all1").alias("h1"), F.col("all2").alias("h2")).alias("prefix"), parent.alias("parent"), "bytes")
 
 
+#: Ids of conversations that are joined at once.
+SPAN = 1 << 12
 #: The name of the empty beginning.
 ROOT = "named_struct('h1', 0L, 'h2', 0L)"
 
@@ -103,7 +105,7 @@ def _tour(nodes: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SHA-256 of the sorted ids of each node, comma-joined; a node's ids may fill many batches."""
+    """SHA-256 of the sorted, comma-joined ids of each node, which may fill many batches."""
     current, digest = None, hashlib.sha256()
 
     def out() -> pa.RecordBatch:
@@ -112,8 +114,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
-        for node, members in groupby(rows, key=lambda row: row[:3]):
-            ids = ",".join(str(member[3]) for member in members)
+        for node, spans in groupby(rows, key=lambda row: row[:3]):
+            ids = ",".join(span[3] for span in spans)
             if node == current:
                 digest.update(f",{ids}".encode())
                 continue
@@ -127,8 +129,12 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def end_digests(ends: DataFrame) -> DataFrame:
     """(``depth``, ``prefix``, ``ends_sha256``): SHA-256 of the decimal ids, sorted and comma-joined, of the conversations that end at a node.
 
-    A digest reads its input in order, so the ids of one node pass through one task, but are never held together.
+    A digest reads its input in order, so one task has to take all ids of a node.  They are sorted and
+    joined in spans of ids before, by many tasks, and are never held together.
     """
-    rows = ends.select("depth", "prefix.h1", "prefix.h2", "conv_id").repartition("depth", "h1", "h2").sortWithinPartitions("depth", "h1", "h2", "conv_id")
+    node = ["depth", "h1", "h2"]
+    spans = ends.groupBy("depth", "prefix.h1", "prefix.h2", F.floor(F.col("conv_id") / SPAN).alias("span"))
+    joined = spans.agg(F.array_join(F.array_sort(F.collect_list("conv_id")), ",").alias("ids"))
+    rows = joined.repartition(*node).sortWithinPartitions(*node, "span").select(*node, "ids")
     found = rows.mapInArrow(_digests, "depth long, h1 long, h2 long, ends_sha256 string")
     return found.select("depth", F.struct("h1", "h2").alias("prefix"), "ends_sha256")
