@@ -32,7 +32,7 @@ def trie_by_loops(said):
     return sorted(found.values(), key=str)
 
 
-@pytest.mark.parametrize("short", [3, 1000])
+@pytest.mark.parametrize("short", [60, 1000])
 def test_nodes_equal_plain_loops(table, monkeypatch, short):
     monkeypatch.setattr(prefixes, "SPAN", 7)
     rng = random.Random(short)
