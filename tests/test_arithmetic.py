@@ -60,6 +60,12 @@ def test_float_price_is_stored_from_its_exact_value(spark):
 
 
 def test_storage_partition_depends_on_key_only(spark):
-    df = spark.createDataFrame([("2031-03-05 09:31:00",), ("2031-03-05T09:31:00",), ("2031-03-05",), ("junk",), ("",)], "t string")
-    got = [r.d for r in df.select(A.storage_partition("t").alias("d")).collect()]
-    assert got == ["2031-03-05 09", "2031-03-05T09", "2031-03-05", "unknown", "unknown"]
+    times = ["2031-03-05 09:31:00", "2031-03-05T09:31:00", "2031-03-05"]
+    df = spark.createDataFrame([("KLM", t) for t in times], "s string, t string")
+    assert [r.d for r in df.select(A.storage_partition("t", "s").alias("d")).collect()] == ["2031-03-05 09", "2031-03-05T09", "2031-03-05"]
+
+
+def test_keys_with_odd_times_spread_over_catch_all_partitions(spark):
+    df = spark.range(300).select(F.concat(F.lit("S"), "id").alias("s"), F.explode(F.array(F.lit("junk"), F.lit(""))).alias("t"))
+    found = {(r.s, r.t): r.d for r in df.select("s", "t", A.storage_partition("t", "s").alias("d")).collect()}
+    assert all(d.startswith("unknown-") for d in found.values()) and len(set(found.values())) > 32

@@ -44,12 +44,13 @@ def _decode(column: str, labels: list[str]) -> Column:
     return text
 
 
-def fold_revisions(bars: DataFrame, order: str | Column = "seq", count_as: str | None = "writes") -> DataFrame:
+def fold_revisions(bars: DataFrame, order: str | Column = "seq", count_as: str | None = "writes", trace: tuple[str, ...] = ()) -> DataFrame:
     """Net effect per key of accepted bars written in ``order`` to an empty table.
 
     ``order`` must be unique within a key.  First-write columns come from the
     smallest ``order``, last-write columns from the largest, nulls included.
-    ``count_as`` names the column counting the writes of each key.
+    ``count_as`` names the column counting the writes of each key, and ``trace`` the two columns
+    for its smallest and largest ``order``, if wanted.
     """
     o = F.col(order) if isinstance(order, str) else order
     coded = bars.withColumns({c: _encode(c, labels) for c, labels in LABELS.items()})
@@ -57,7 +58,8 @@ def fold_revisions(bars: DataFrame, order: str | Column = "seq", count_as: str |
     aggs += [F.max_by(F.col(c), o).alias(c) for c in S.LAST_WRITE]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
+    aggs += [bound(o).alias(name) for name, bound in zip(trace, (F.min, F.max), strict=False)]
     folded = coded.groupBy(*S.KEY).agg(*aggs)
     folded = folded.withColumns({c: _decode(c, labels) for c, labels in LABELS.items()})
-    cols = S.BUSINESS + ([count_as] if count_as else [])
+    cols = S.BUSINESS + ([count_as] if count_as else []) + list(trace)
     return folded.select(*cols)

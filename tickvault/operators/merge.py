@@ -66,6 +66,26 @@ def merge_bars(
     return out.select(*ordered)
 
 
+def merge_traced(stored: DataFrame, batch: DataFrame, stamp: Column) -> DataFrame:
+    """Upsert a folded, traced ``batch`` into ``stored`` rows by the order in which messages arrived.
+
+    Either side may hold the earlier first write and the later last write of a key, so
+    batches can be merged in any order, and more than once, with the same result.
+    Stored rows that no message wrote come before all messages.
+    """
+    s = stored.withColumn("_in_s", F.lit(True)).alias("s")
+    b = batch.select("id", *S.BUSINESS, "first_write", "last_write").withColumn("_in_b", F.lit(True)).alias("b")
+    in_s, in_b = F.col("s._in_s").isNotNull(), F.col("b._in_b").isNotNull()
+    starts = ~in_s | F.coalesce(F.col("b.first_write") < F.col("s.first_write"), F.lit(False))
+    ends = in_b & F.coalesce(F.col("b.last_write") >= F.col("s.last_write"), F.lit(True))
+    side = {c: ~in_s for c in ["id"]} | {c: starts for c in [*S.FIRST_WRITE, "first_write"]} | {c: ends for c in [*S.LAST_WRITE, "last_write"]}
+    columns = {c: F.when(from_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")) for c, from_batch in side.items()}
+    columns["processed_at"] = F.when(in_b, stamp).otherwise(F.col("s.processed_at"))
+    status = F.when(in_s & in_b, F.lit(UPDATED)).when(in_s, F.lit(STORED)).otherwise(F.lit(INSERTED))
+    joined = s.join(b, on=S.KEY, how="full_outer")
+    return joined.select(*[columns.get(c, F.col(c)).alias(c) for c in stored.columns], status.alias("status"))
+
+
 def assign_ids(batch: DataFrame, base: Column | int, buckets: int = ID_BUCKETS) -> DataFrame:
     """Give each row of a folded batch an id above ``base``, for keys that turn out to be new.
 

@@ -116,12 +116,13 @@ def backfill_batch(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(conformed rows, folded accepted batch) of backfill-enriched history.
 
     Rows are written in order of response id, then time text; a key occurs at
-    most once per response, so the response id orders the writes of a key.
+    most once per response, so the response id orders the writes of a key.  The batch is
+    checkpointed, so it is folded once however many tables it goes to.
     """
     conformed = W.checkpointed(responses.conform_backfill(history))
     accepted = conformed.where("accepted").drop("accepted", "reason")
     folded = fold.fold_revisions(accepted, order="response_id", count_as=None)
-    return conformed, folded
+    return conformed, W.checkpointed(folded)
 
 
 def backfill_into(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault import schemas as S
 from tickvault import session as W
@@ -18,9 +19,11 @@ from tickvault.operators import live, reports
 from tickvault.plans import history, store
 from tickvault.plans.charts import bar_time_sql
 from tickvault.sources import tables
-from tickvault.sources.bar_table import BarTable
+from tickvault.sources.bar_table import BarTable, TracedBarTable
 from tickvault.streaming import ingest, publish
 from tickvault.streaming.alerts import JumpAlerts, start_alerts
+from tickvault.streaming.confirm import unconfirmed
+from tickvault.streaming.silence import SilenceLog, start_silence_log
 from tickvault.streaming.windows import ChartWindows
 from tickvault.plans.sql_parts import BARS, DECODED_CTE, LIVE_FROM_DECODED_CTE, SERIES_CTE, merged_sql
 
@@ -104,6 +107,22 @@ def ingest_topic(spark: SparkSession, folder: str, job: str, latest: bool = Fals
     return run
 
 
+class TracedIngestRun(IngestRun):
+    """A live ingest from a topic of several partitions, with each write traceable to its message."""
+
+    def __init__(self, spark: SparkSession, ws: W.Workspace, table: TracedBarTable, name: str = "traced"):
+        super().__init__(spark, ws, table, name)
+        self.sink.message = ("seq.partition", "seq.offset")
+
+    def quarantine(self) -> DataFrame:
+        return ingest.read_batches(self.spark, self.sink.quarantine, ingest.TRACED_QUARANTINE_SCHEMA)
+
+    def written(self) -> DataFrame:
+        """The table's business columns and the partition and offset of each key's last write."""
+        last = [F.col(f"last_write.{c}").alias(f"last_{c}") for c in ("partition", "offset")]
+        return self.table.read().select(*S.BUSINESS, *last)
+
+
 def live_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The primary table after streaming the whole topic into it."""
     return ingest_topic(spark, folder, "live-ingest").table.business()
@@ -169,6 +188,19 @@ def price_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.read(spark)
 
 
+def silent_symbols_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """When each tracked symbol fell silent for more than 15 minutes, and when it was heard again."""
+    ws = W.new_workspace(spark, "silences")
+    log = SilenceLog(tables.read_watchlist(spark, folder), ws.sub("silences"))
+    start_silence_log(topic_stream(spark, folder), log, ws.sub("checkpoint")).awaitTermination()
+    return log.read(spark)
+
+
+def report_unconfirmed(topic: DataFrame, writes: DataFrame, path: str, checkpoint: str) -> None:
+    """Append messages without a write within a day to ``path``, until both streams are read."""
+    _to_files(unconfirmed(topic, writes), path, checkpoint)
+
+
 # -- publishing ----------------------------------------------------------------
 
 
@@ -254,6 +286,19 @@ JUMP_ALERTS_SQL = f"""WITH {DECODED_CTE}, timed AS (
 SELECT seq, symbol, timestamp, close, p.seq AS previous_seq, p.close AS previous_close
 FROM paired WHERE t > p.t AND close <> p.close AND abs(close - p.close) * 50 >= abs(p.close)"""
 
+SILENCES_SQL = f"""WITH {DECODED_CTE}, tracked AS (
+  SELECT DISTINCT symbol FROM watchlist
+), feed AS (
+  SELECT min(msg_time) AS first, max(msg_time) AS last FROM bar_messages
+), heard AS (
+  SELECT symbol, msg_time AS t FROM accepted JOIN bar_messages USING (seq) WHERE symbol IN (SELECT symbol FROM tracked)
+  UNION SELECT symbol, first FROM tracked, feed
+), followed AS (
+  SELECT *, lead(t) OVER (PARTITION BY symbol ORDER BY t) AS next FROM heard WHERE t IS NOT NULL
+)
+SELECT symbol, t AT TIME ZONE 'UTC' AS silent_since, next AT TIME ZONE 'UTC' AS resumed_at
+FROM followed, feed WHERE coalesce(next, last) - t > INTERVAL 15 MINUTE"""
+
 BACKFILL_THEN_TOPIC_SQL = f"""WITH {SERIES_CTE}, {DECODED_CTE}
 {merged_sql(merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM backfill_fold"), f"SELECT {BARS} FROM folded")}"""
 

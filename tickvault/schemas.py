@@ -66,6 +66,27 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+# A message's place in the order of arrival on a topic of several partitions, whose offsets
+# repeat from one to the next: by broker time, then partition, then offset.
+ARRIVAL_TYPE = T.StructType(
+    [
+        T.StructField("msg_time", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+
+# Raw records of such a topic.
+PARTITIONED_TOPIC_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("msg_key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("msg_time", T.TimestampType()),
+    ]
+)
+
 # Landed quote responses.
 RESPONSE_SCHEMA = T.StructType(
     [
@@ -97,6 +118,10 @@ STORED_SCHEMA = T.StructType(
     ]
 )
 
+# What a traced table keeps besides: the messages of a key's first and last accepted writes, null for rows
+# that no message wrote.
+TRACE_FIELDS = [T.StructField("first_write", ARRIVAL_TYPE), T.StructField("last_write", ARRIVAL_TYPE)]
+
 STORED_DDL = f"""
     id BIGINT NOT NULL,
     symbol VARCHAR({SYMBOL_MAX_CHARS}) NOT NULL,

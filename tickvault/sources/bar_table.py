@@ -32,19 +32,17 @@ from pyspark.sql import types as T
 from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.functions.arithmetic import storage_partition
-from tickvault.operators.merge import INSERTED, STORED, UPDATED, assign_ids, merge_bars, run_stamp
+from tickvault.operators.fold import fold_revisions
+from tickvault.operators.merge import INSERTED, STORED, UPDATED, assign_ids, merge_bars, merge_traced, run_stamp
 
 KEY_PROPERTY = "tickvault.key"
 MAX_ID_PROPERTY = "tickvault.max_id"
 PUBLISHING = "_PUBLISHING"
 CLOSED = "_CLOSED"
-# Stage files: the stored columns, the merge status and the partition value.
+# What a stage holds besides the stored columns: the merge status and the partition value.
 # A stage is one plain folder (files clustered by partition value), so reading
 # it back needs no partition discovery; only the publish writes partitions.
-STAGE_SCHEMA = T.StructType(
-    S.STORED_SCHEMA.fields
-    + [T.StructField("status", T.StringType()), T.StructField("bar_hour", T.StringType())]
-)
+STAGED_WITH = [T.StructField("status", T.StringType()), T.StructField("bar_hour", T.StringType())]
 
 
 def touched_partitions(rows: DataFrame) -> list[str]:
@@ -65,6 +63,9 @@ class UpsertResult:
 class BarTable:
     """A stored bar table in a catalog database, staged under ``stage_root``."""
 
+    schema = S.STORED_SCHEMA
+    ddl = S.STORED_DDL
+
     def __init__(self, spark: SparkSession, name: str, stage_root: str):
         self.spark = spark
         self.name = name
@@ -80,7 +81,7 @@ class BarTable:
         if self.exists():
             return False
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({S.STORED_DDL}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.ddl}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (bar_hour) "
             f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(S.KEY)}', '{MAX_ID_PROPERTY}' = '-1')"
         )
@@ -90,9 +91,13 @@ class BarTable:
         """Drop the table and its rows if it exists; a no-op otherwise."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.fieldNames()
+
     def read(self) -> DataFrame:
-        """The thirteen stored columns."""
-        return self.spark.table(self.name).select(*S.STORED)
+        """The stored columns."""
+        return self.spark.table(self.name).select(*self.columns)
 
     def business(self) -> DataFrame:
         return self.spark.table(self.name).select(*S.BUSINESS)
@@ -134,7 +139,7 @@ class BarTable:
         """Append rows that already meet the table's rules (an initial import)."""
         self.create()
         seen = Observation("load")
-        with_part = rows.select(*S.STORED).withColumn("bar_hour", storage_partition("timestamp", "symbol"))
+        with_part = rows.select(*self.columns).withColumn("bar_hour", storage_partition("timestamp", "symbol"))
         with_part = with_part.observe(seen, F.max("id").alias("top"))
         with_part.hint("rebalance", "bar_hour").write.insertInto(self.name)
         top = seen.get.get("top")
@@ -152,13 +157,13 @@ class BarTable:
             W.touch(self.spark, f"{stage}/{CLOSED}")
 
     def read_stage(self, stage: str) -> DataFrame:
-        return self.spark.read.schema(STAGE_SCHEMA).parquet(stage)
+        return self.spark.read.schema(T.StructType(self.schema.fields + STAGED_WITH)).parquet(stage)
 
     def _publish(self, stage: str) -> None:
         """Overwrite exactly the partitions present in the stage (the table's own overwrite mode)."""
         staged = self.read_stage(stage)
         self._reserve_ids(staged.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0])
-        staged.select(*S.STORED, "bar_hour").write.insertInto(self.name, overwrite=True)
+        staged.select(*self.columns, "bar_hour").write.insertInto(self.name, overwrite=True)
 
     def _replace(self, rows: DataFrame, label: str, keep_stage: bool = False, on_staged=None) -> str | None:
         """Stage the whole new content of some partitions, then publish it; returns the stage if kept."""
@@ -190,12 +195,20 @@ class BarTable:
         parts = touched_partitions(prices)
         if not parts:
             return
-        stored = self.spark.table(self.name).where(F.col("bar_hour").isin(parts)).select(*S.STORED).alias("s")
+        stored = self.spark.table(self.name).where(F.col("bar_hour").isin(parts)).select(*self.columns).alias("s")
         joined = stored.join(prices.select(*S.KEY, *S.FIRST_WRITE, F.lit(True).alias("_new")).alias("p"), S.KEY, "left")
         changes = {c: F.col(f"p.{c}") for c in S.FIRST_WRITE} | {"processed_at": stamp if stamp is not None else run_stamp()}
         new = {c: F.when(F.col("_new"), changes[c]).otherwise(F.col(f"s.{c}")) for c in changes}
         status = F.when(F.col("_new"), F.lit(UPDATED)).otherwise(F.lit(STORED))
-        self._replace(joined.select(*[new.get(c, F.col(c)).alias(c) for c in S.STORED], status.alias("status")), "correct")
+        self._replace(joined.select(*[new.get(c, F.col(c)).alias(c) for c in self.columns], status.alias("status")), "correct")
+
+    def fold(self, accepted: DataFrame) -> DataFrame:
+        """The net effect per key of accepted writes in ``seq`` order, as :meth:`upsert` takes it."""
+        return fold_revisions(accepted, count_as=None)
+
+    def merged(self, stored: DataFrame, folded: DataFrame, stamp: Column) -> DataFrame:
+        """Stored rows with a folded batch applied, each with its ``status``."""
+        return merge_bars(stored, assign_ids(folded.select(*S.BUSINESS), self.max_id()), stamp)
 
     def upsert(
         self,
@@ -205,21 +218,23 @@ class BarTable:
         stamp: Column | None = None,
         keep_stage: bool = False,
         on_staged=None,
+        touching: DataFrame | None = None,
     ) -> UpsertResult:
-        """Apply a folded batch (one row per key, eleven business columns).
+        """Apply a folded batch (one row per key, see :meth:`fold`).
 
-        ``folded`` is read twice, for its partitions and for the merge, so pass rows
-        that are cheap to read again.  ``writer`` and ``batch`` only name the stage.
+        The partitions to rewrite are listed first, from the keys of ``touching``: rows with all keys of the
+        batch that are cheap to read, such as the writes before they were folded.
+        By default ``folded`` is read for that too.  ``writer`` and ``batch`` only name the stage.
         ``on_staged(path)`` is called once the stage is complete and before it
         is published, for checks on the staged rows.
         """
         self.create()
         self._recover()
-        parts = touched_partitions(folded)
+        parts = touched_partitions(folded if touching is None else touching)
         if not parts:
             return UpsertResult(None, [], 0, 0)
-        stored = self.spark.table(self.name).where(F.col("bar_hour").isin(parts)).select(*S.STORED)
-        merged = merge_bars(stored, assign_ids(folded.select(*S.BUSINESS), self.max_id()), stamp or run_stamp())
+        stored = self.spark.table(self.name).where(F.col("bar_hour").isin(parts)).select(*self.columns)
+        merged = self.merged(stored, folded, stamp or run_stamp())
         # Counts are gathered while the stage is written.
         seen = Observation("upsert")
         merged = merged.observe(
@@ -230,3 +245,25 @@ class BarTable:
         stage = self._replace(merged, f"{writer}-{batch}", keep_stage, on_staged)
         counts = seen.get
         return UpsertResult(stage, parts, int(counts["inserted"]), int(counts["updated"]))
+
+
+class TracedBarTable(BarTable):
+    """A bar table that keeps which messages made each row, so that writes may come in any order.
+
+    ``first_write`` and ``last_write`` are places in the order of arrival.  A message that
+    is read late, because its partition of the topic was, still counts where it belongs.
+    """
+
+    schema = T.StructType(S.STORED_SCHEMA.fields + S.TRACE_FIELDS)
+    ddl = S.STORED_DDL + "".join(f", {f.name} {f.dataType.simpleString()}" for f in S.TRACE_FIELDS)
+
+    def load(self, rows: DataFrame) -> None:
+        """Append rows that no message made; a traced row keeps its trace."""
+        untraced = [f for f in S.TRACE_FIELDS if f.name not in rows.columns]
+        super().load(rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in untraced}))
+
+    def fold(self, accepted: DataFrame) -> DataFrame:
+        return fold_revisions(accepted, count_as=None, trace=tuple(f.name for f in S.TRACE_FIELDS))
+
+    def merged(self, stored: DataFrame, folded: DataFrame, stamp: Column) -> DataFrame:
+        return merge_traced(stored, assign_ids(folded, self.max_id()), stamp)

@@ -79,6 +79,24 @@ def stream_topic(
     return reader.load(source).select(*S.TOPIC_SCHEMA.fieldNames())
 
 
+def stream_partitioned_topic(
+    spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """A topic of several partitions as a stream from its earliest records, with the order of arrival as ``seq``.
+
+    ``source`` and ``fmt`` are those of :func:`stream_topic`; landed records name their ``partition`` and ``offset``.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        records = reader.option("startingOffsets", "earliest").load()
+        records = records.withColumnsRenamed({"key": "msg_key", "timestamp": "msg_time"})
+    else:
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        records = reader.schema(S.PARTITIONED_TOPIC_SCHEMA).load(source)
+    return records.select(F.struct("msg_time", "partition", "offset").alias("seq"), "msg_key", "value", "msg_time")
+
+
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Landed quote responses with their declared schema."""
     df = spark.read.schema(S.RESPONSE_SCHEMA).parquet(table_path(folder, RESPONSES))
@@ -99,5 +117,13 @@ def read_stored(spark: SparkSession, folder: str, name: str = PRIMARY) -> DataFr
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.STORED_SCHEMA.fields])
 
 
+def stream_stored(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of a stored bar table as a stream of its writes."""
+    reader = spark.readStream.schema(S.STORED_SCHEMA).format("parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(source)
+
+
 def read_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, WATCHLIST).select("symbol")

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.functions.arithmetic import storage_partition
-from tickvault.operators import fold, live, reports
+from tickvault.operators import live, reports
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable, touched_partitions
 
@@ -37,6 +37,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+TRACED_QUARANTINE_SCHEMA = T.StructType(S.PARTITIONED_TOPIC_SCHEMA.fields[:2] + QUARANTINE_SCHEMA.fields[1:])
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -70,6 +71,7 @@ class LiveIngest:
     an optional folder where each batch leaves a fresh snapshot of every
     symbol's latest stored bar.  ``after_upsert(accepted)`` is called with a batch's
     accepted bars once they are in the table, and again if the batch is run again.
+    ``message`` names the fields that tell one message from another.
     """
 
     table: BarTable
@@ -80,13 +82,14 @@ class LiveIngest:
     stamp: Column | None = None
     on_staged: object = None
     after_upsert: object = None
+    message: tuple[str, ...] = ("seq",)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = live.live_stage(live.decode_messages(tables.spread(batch), keep=["value"])).persist()
         try:
             rejected = staged.where(F.col("stage") != live.ACCEPTED).select(
-                "seq", "value", F.col("stage").alias("reason")
+                *self.message, "value", F.col("stage").alias("reason")
             )
             # Rejects are a small share of a batch: let adaptive execution pack them into few files.
             _write_once(rejected.hint("rebalance"), f"{self.quarantine}/batch-{batch_id}")
@@ -97,9 +100,13 @@ class LiveIngest:
                 F.count_if(F.col("stage") == live.ACCEPTED).alias("accepted"),
             ).collect()[0]
             if counts["accepted"]:
-                folded = fold.fold_revisions(accepted, count_as=None)
                 self.table.upsert(
-                    folded, writer=self.writer, batch=str(batch_id), stamp=self.stamp, on_staged=self.on_staged
+                    self.table.fold(accepted),
+                    writer=self.writer,
+                    batch=str(batch_id),
+                    stamp=self.stamp,
+                    on_staged=self.on_staged,
+                    touching=accepted,
                 )
                 if self.after_upsert is not None:
                     self.after_upsert(accepted)
