@@ -7,6 +7,8 @@ bounds, and longer histories are cut into overlapping blocks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ VALUES = ["open", "high", "low", "close", "volume"]
 
 # Bars of an indicator's window, and bars of a symbol that one task handles together.
 WINDOW_BARS = 20
+RSI_BARS = 14
 BLOCK_BARS = 100_000
 
 SECOND = 1_000_000
@@ -83,30 +86,47 @@ def _ranked(days: DataFrame) -> DataFrame:
     return joined.withColumn("value_rank", F.col("_first") - F.col("_start") + 1)
 
 
-def moving_indicators(stored: DataFrame, block: int = BLOCK_BARS) -> DataFrame:
-    """Moving average, channel and volatility over 20 bars, and the day's running average price, per bar.
+def placed_bars(stored: DataFrame) -> DataFrame:
+    """:func:`timed_bars` with ``_at``, each bar's place in its symbol's history, counted from 0.
 
-    Each bar gets its place in its symbol's history: the bars of earlier dates plus
-    its place in the day.  Blocks of ``block`` places are then handled apart, each
-    with the 20 bars before it, so results do not depend on ``block``.
+    A place is the number of bars on earlier dates plus the place in the day, so no task
+    gets a symbol's whole history.
     """
     bars = timed_bars(stored)
-    day = Window.partitionBy("symbol", "trade_date").orderBy("bar_time")
-    so_far = day.rowsBetween(Window.unboundedPreceding, 0)
-    shares = F.sum(F.col("volume").cast("long")).over(so_far)
-    value = F.sum(F.col("close") * F.col("volume")).over(so_far)
-    bars = bars.withColumns(
-        {"_in_day": F.row_number().over(day), "day_vwap": F.when(shares != 0, value.cast("double") / shares)}
-    )
+    in_day = F.row_number().over(Window.partitionBy("symbol", "trade_date").orderBy("bar_time"))
     dates = timed_bars(stored).groupBy("symbol", "trade_date").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     dates = dates.select("symbol", "trade_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    placed = bars.join(dates, ["symbol", "trade_date"]).withColumn("_at", F.col("_before") + F.col("_in_day") - 1)
+    placed = bars.withColumn("_in_day", in_day).join(dates, ["symbol", "trade_date"])
+    return placed.withColumn("_at", F.col("_before") + F.col("_in_day") - 1).drop("_before", "_in_day")
+
+
+def in_blocks(placed: DataFrame, block: int, before: int, after: int = 0) -> DataFrame:
+    """Deal bars to blocks of ``block`` places, ``_block``, each with copies of the bars up to ``before`` and ``after`` it.
+
+    A bar's own block is its ``_home``.
+    """
+    home, within = F.floor(F.col("_at") / block), F.col("_at") % block
+    copies = F.concat(
+        F.array(home),
+        F.when(within >= block - before, F.array(home + 1)).otherwise(F.array()),
+        F.when(within < after, F.array(home - 1)).otherwise(F.array()),
+    )
+    return placed.withColumn("_home", home).withColumn("_block", F.explode(copies))
+
+
+def moving_indicators(stored: DataFrame, block: int = BLOCK_BARS) -> DataFrame:
+    """Moving average, channel and volatility over 20 bars, and the day's running average price, per bar.
 
-    home = F.floor(F.col("_at") / block)
-    tail = F.col("_at") % block >= block - WINDOW_BARS
-    copies = F.when(tail, F.array(home, home + 1)).otherwise(F.array(home))
-    dealt = placed.withColumn("_home", home).withColumn("_block", F.explode(copies))
+    Blocks of ``block`` bars are handled apart, each with the 20 bars before it, so results
+    do not depend on ``block``.
+    """
+    so_far = Window.partitionBy("symbol", "trade_date").orderBy("bar_time").rowsBetween(Window.unboundedPreceding, 0)
+    shares = F.sum(F.col("volume").cast("long")).over(so_far)
+    value = F.sum(F.col("close") * F.col("volume")).over(so_far)
+    placed = placed_bars(stored).withColumn("day_vwap", F.when(shares != 0, value.cast("double") / shares))
+
+    dealt = in_blocks(placed, block, WINDOW_BARS)
     order = Window.partitionBy("symbol", "_block").orderBy("_at")
     last = order.rowsBetween(1 - WINDOW_BARS, 0)
     before = F.lag("close").over(order).cast("double")
@@ -121,6 +141,67 @@ def moving_indicators(stored: DataFrame, block: int = BLOCK_BARS) -> DataFrame:
     return dealt.withColumns(figures).where("_block = _home").select("symbol", "timestamp", *figures, "day_vwap")
 
 
+def decaying_sums(dealt: DataFrame, values: dict[str, tuple[float, Column]], block: int) -> DataFrame:
+    """Add sums that shrink by a factor with each bar before the bar's value is added, along each symbol's history.
+
+    ``dealt`` has one row per bar in ``_block``; ``values`` gives each new column its factor, below 1, and what to add.
+    Within a block a sum is that of values divided by their weights, times the weight of
+    its end.  What earlier blocks leave shrinks with every bar since; after enough blocks it
+    is less than the smallest double, and those need not be looked at.
+    """
+    place = F.col("_at") % block
+    order = Window.partitionBy("symbol", "_block").orderBy("_at")
+    rows = dealt.withColumns({f"_{n}": F.sum(x / F.pow(F.lit(keep), place)).over(order) * F.pow(F.lit(keep), place) for n, (keep, x) in values.items()})
+    ends = rows.groupBy("symbol", "_block").agg(*(F.max_by(f"_{n}", "_at").alias(f"_end_{n}") for n in values))
+
+    def left(name: str, keep: float) -> Column:
+        reach = math.ceil(800 / -math.log(keep) / block)
+        past = F.collect_list(f"_end_{name}").over(Window.partitionBy("symbol").orderBy("_block").rowsBetween(-reach, -1))
+        return F.aggregate(past, F.lit(0.0), lambda total, end: total * keep**block + end)
+
+    starts = ends.select("symbol", "_block", *(left(n, keep).alias(f"_start_{n}") for n, (keep, _) in values.items()))
+    joined = rows.join(starts, ["symbol", "_block"])
+    return joined.withColumns({n: F.col(f"_{n}") + F.col(f"_start_{n}") * F.pow(F.lit(keep), place + 1) for n, (keep, _) in values.items()})
+
+
+def exponential_indicators(stored: DataFrame, block: int = 1000) -> DataFrame:
+    """Exponential moving averages over 12 and 26 bars and the relative strength index over 14, per bar.
+
+    An average begins with the first close, and those of gains and losses with the plain mean of the first
+    14.  ``block`` bars are handled together, which changes no result; weights of more than a
+    few thousand bars would leave the range of a double.
+    """
+    dealt = in_blocks(placed_bars(stored), block, 1)
+    close, at = F.col("close").cast("double"), F.col("_at")
+    change = F.col("close") - F.lag("close").over(Window.partitionBy("symbol", "_block").orderBy("_at"))
+    dealt = dealt.withColumn("_change", F.coalesce(change.cast("double"), F.lit(0.0))).where("_block = _home")
+
+    def average(bars: int) -> tuple[float, Column]:
+        return 1 - 2 / (bars + 1), F.when(at == 0, close).otherwise(close * 2 / (bars + 1))
+
+    # Until the mean of the first 14 is complete, nothing may shrink.
+    early = F.pow(F.lit(13 / 14), F.least(at - RSI_BARS, F.lit(0)))
+    moves = {"_gain": F.greatest("_change", F.lit(0.0)), "_loss": F.greatest(-F.col("_change"), F.lit(0.0))}
+    sums = {"ema_12": average(12), "ema_26": average(26)} | {n: (13 / 14, x / RSI_BARS * early) for n, x in moves.items()}
+    both = F.col("_gain") + F.col("_loss")
+    rsi = F.when((at >= RSI_BARS) & (both > 0), 100 * F.col("_gain") / both)
+    return decaying_sums(dealt, sums, block).select("symbol", "timestamp", "ema_12", "ema_26", rsi.alias("rsi_14"))
+
+
+def price_outliers(stored: DataFrame, block: int = BLOCK_BARS, around: int = 10) -> DataFrame:
+    """Prices that differ by more than 20% from the median close of their bar, the 10 before and the 10 after it."""
+    dealt = in_blocks(placed_bars(stored), block, around, around)
+    near = Window.partitionBy("symbol", "_block").orderBy("_at").rowsBetween(-around, around)
+    closes = F.sort_array(F.collect_list("close").over(near))
+    dealt = dealt.withColumn("_closes", closes).where("_block = _home")
+    median = F.element_at("_closes", F.ceil(F.size("_closes") / 2).cast("int"))
+    prices = F.inline(F.array(*(F.struct(F.lit(p).alias("field"), F.col(p).alias("price")) for p in VALUES[:4])))
+    found = dealt.withColumn("median", median).select("symbol", "timestamp", "median", prices)
+    distance = F.col("price") - F.col("median")
+    far = found.where(F.abs(distance) * 5 > F.abs("median"))
+    return far.select("symbol", "timestamp", "field", "price", "median", distance.cast("decimal(11,4)").alias("distance"))
+
+
 def missing_minutes(stored: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Runs of market minutes in which a tracked symbol has no bar, per date.
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault import session as W
-from tickvault.operators import charts
-from tickvault.plans.sql_parts import DECODED_CTE
+from tickvault.operators import charts, live, quotes, responses
+from tickvault.plans import store
+from tickvault.plans.sql_parts import BARS, DECODED_CTE, SERIES_CTE, merged_sql
 from tickvault.sources import tables
 
 
@@ -23,6 +25,24 @@ def moving_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return charts.moving_indicators(tables.read_stored(spark, folder))
 
 
+def exponential_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential moving averages and relative strength index beside each stored bar."""
+    return charts.exponential_indicators(tables.read_stored(spark, folder))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices of the primary table, after the topic, that lie far from those around them."""
+    return charts.price_outliers(store.primary_after_topic(spark, W.new_workspace(spark, "outliers"), folder).read())
+
+
+def price_before_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest bar of each response beside the last live price known when it was fetched."""
+    fetched = tables.read_responses(spark, folder)
+    newest = responses.newest_in_response(responses.usable_responses(fetched)).join(fetched.select("response_id", "fetched_at"), "response_id")
+    staged = live.live_stage(live.decode_messages(tables.read_topic(spark, folder), keep=["msg_time"]))
+    return quotes.price_before_fetch(newest, staged.where(F.col("stage") == live.ACCEPTED))
+
+
 def refetch_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Ranges of minutes that tracked symbols lack in the primary table."""
     return charts.missing_minutes(tables.read_stored(spark, folder), tables.read_watchlist(spark, folder))
@@ -84,3 +104,28 @@ SELECT hour, count(*) AS messages, count(symbol) AS accepted,
   quantile_disc(delay, 0.5) / 1000000 AS median_delay, quantile_disc(delay, 0.95) / 1000000 AS p95_delay,
   max(delay) / 1000000 AS max_delay
 FROM seen GROUP BY hour"""
+
+PRICE_OUTLIERS_SQL = f"""WITH {DECODED_CTE}, timed AS (
+  SELECT *, {bar_time_sql()} AS t
+  FROM ({merged_sql(f"SELECT {BARS} FROM bar_store", f"SELECT {BARS} FROM folded")}) WHERE t IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, t ORDER BY timestamp DESC) = 1
+), around AS (
+  SELECT *, quantile_disc(close, 0.5) OVER (PARTITION BY symbol ORDER BY t ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS median FROM timed
+), prices AS (
+  UNPIVOT around ON open, high, low, close INTO NAME field VALUE price
+)
+SELECT symbol, timestamp, field, price, median, (price - median)::DECIMAL(11,4) AS distance
+FROM prices WHERE abs(price - median) * 5 > abs(median)"""
+
+PRICE_BEFORE_FETCH_SQL = f"""WITH {SERIES_CTE}, {DECODED_CTE}, asked AS (
+  SELECT t.response_id, u.symbol, t.timestamp, t.close, q.fetched_at FROM typed_ok t JOIN usable u USING (response_id) JOIN quote_responses q USING (response_id)
+  WHERE t.good AND t.timestamp = (SELECT max(o.timestamp) FROM typed_ok o WHERE o.response_id = t.response_id)
+), known AS (
+  SELECT a.seq, a.symbol, a.timestamp, a.close, m.msg_time, {bar_time_sql("a.timestamp")} AS t FROM accepted a JOIN bar_messages m USING (seq) WHERE t IS NOT NULL
+), found AS (
+  SELECT q.response_id, max({{'t': k.t, 'seq': k.seq, 'timestamp': k.timestamp, 'close': k.close}}) AS live
+  FROM asked q JOIN known k ON k.symbol = q.symbol AND k.msg_time <= q.fetched_at GROUP BY 1
+)
+SELECT q.response_id, q.symbol, q.timestamp, q.close, live.seq AS live_seq, live.timestamp AS live_timestamp, live.close AS live_close,
+  CASE WHEN live.close <> 0 THEN 100::DOUBLE * (q.close / live.close::DOUBLE - 1) END AS difference_pct
+FROM asked q LEFT JOIN found USING (response_id)"""

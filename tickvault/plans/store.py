@@ -19,6 +19,7 @@ from tickvault.operators import fold, live, merge, reports
 from tickvault.plans.sql_parts import BARS, DECODED_CTE, merged_sql
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
+from tickvault.sources.repair import ReplicaRepair
 
 PRIMARY = "primary_bars"
 REPLICA = "replica_bars"
@@ -189,16 +190,33 @@ def replica_diff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def primary_after_topic(spark: SparkSession, ws: W.Workspace, folder: str) -> BarTable:
+    """The primary table of a workspace after the whole topic was applied to it."""
+    primary = primary_from_store(spark, ws, folder)
+    primary.upsert(live_batch(spark, folder), writer="ingest", batch="all")
+    return primary
+
+
 def ingest_and_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole topic to the primary table, then sync it into the replica."""
     ws = W.new_workspace(spark, "ingest-replicate")
-    primary = primary_from_store(spark, ws, folder)
-    primary.upsert(live_batch(spark, folder), writer="ingest", batch="all")
+    primary = primary_after_topic(spark, ws, folder)
     replica = replica_from_store(spark, ws, folder)
     replicate(primary.read(), replica)
     return replica.business()
 
 
+def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """What an ingest changed, written to a replica that was in sync before it; the written rows."""
+    ws = W.new_workspace(spark, "replica-repair")
+    primary, replica = primary_from_store(spark, ws, folder), replica_from_store(spark, ws, folder)
+    replicate(primary.read(), replica)
+    repair = ReplicaRepair(primary, replica, ws.sub("ledger"))
+    repair.agree()
+    primary.upsert(live_batch(spark, folder), writer="ingest", batch="all")
+    return repair.run()
+
+
 # -- single record ---------------------------------------------------------------
 
 
@@ -284,3 +302,10 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) = 1"""
 
 REPLICA_AFTER_INGEST_SQL = f"""WITH {DECODED_CTE}
 {merged_sql(f"SELECT {BARS} FROM replica_store", _PRIMARY_AFTER_TOPIC)}"""
+
+_SAME_VALUES = " AND ".join(f"p.{c} IS NOT DISTINCT FROM r.{c}" for c in S.LAST_WRITE)
+
+REPLICA_REPAIR_SQL = f"""WITH {DECODED_CTE}, p AS ({_PRIMARY_AFTER_TOPIC}), r AS ({_REPLICA_AFTER_SYNC})
+SELECT p.symbol, p.timestamp, {", ".join(f"CASE WHEN r.symbol IS NULL THEN p.{c} ELSE r.{c} END AS {c}" for c in S.FIRST_WRITE)},
+  {", ".join(f"p.{c}" for c in S.LAST_WRITE)}, CASE WHEN r.symbol IS NULL THEN 'inserted' ELSE 'updated' END AS change
+FROM p LEFT JOIN r ON p.symbol = r.symbol AND p.timestamp = r.timestamp WHERE r.symbol IS NULL OR NOT ({_SAME_VALUES})"""
