@@ -5,11 +5,10 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickvault.llm import prefixes
 from tickvault.llm.prefixes import end_digests, prefix_trie
-from tickvault.llm.tours import list_places, running
+from tickvault.llm.tours import list_places
 
 TURNS = "conv_id long, turn int, role string, text string, depth string"
 
@@ -60,15 +59,3 @@ def test_list_places_follow_the_links(spark):
     random.Random(2).shuffle(order)
     links = spark.createDataFrame(list(zip(order, [*order[1:], None])), "item long, next long")
     assert sorted(tuple(r) for r in list_places(links, short=20).collect()) == sorted((item, place) for place, item in enumerate(order))
-
-
-def test_running_totals_do_not_depend_on_blocks(table):
-    rng = random.Random(8)
-    rows = [(at % 3, at, rng.randint(-9, 9)) for at in range(200)]
-    totals = {"sum": (F.sum("v"), F.sum), "top": (F.max("v"), F.max), "xor": (F.bit_xor("v"), F.bit_xor)}
-    found = [sorted(map(tuple, running(table(rows, "g long, at long, v long"), "at", totals, ("g",), block).collect())) for block in (7, 1000)]
-    assert found[0] == found[1]
-    so_far = [r[2] for r in rows if r[0] == 1]
-    mine = [r for r in found[0] if r[0] == 1]
-    assert [r[3] for r in mine] == [sum(so_far[: i + 1]) for i in range(len(so_far))]
-    assert [r[4] for r in mine] == [max(so_far[: i + 1]) for i in range(len(so_far))]

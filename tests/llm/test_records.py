@@ -77,6 +77,29 @@ def test_names_of_elements_hide_no_part_of_an_article(table):
     assert [r.text for r in extract_main_text(table(rows, PAGES)).orderBy("page_id").collect()] == list(pages.values())
 
 
+def test_markup_of_any_kind_hides_no_text(table):
+    long = "The text of this page stands beside a short teaser for another one."
+    pages = {
+        '<article><p>One<svg class="i"/> two</p><svg><path d="M0"/></svg><p>Three</p></article>': "One two\nThree",
+        f"<div><p>{long}</p><p>Its end.</p></div><article><p>Teaser</p></article>": f"{long}\nIts end.\nTeaser",
+        "<article><p>As <math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn></math> shows</p></article>": "As x=2 shows",
+        """<article><p class="a"">One</p><p title='b > c' id=d'>Two</p></article>""": "One\nTwo",
+    }
+    rows = [(i, f"http://{i}.org", page, None) for i, page in enumerate(pages)]
+    assert [r.text for r in extract_main_text(table(rows, PAGES)).orderBy("page_id").collect()] == list(pages.values())
+
+
+def test_standing_paragraphs_between_own_text_stay_however_many_pages_a_host_has(table):
+    def page(i, around):
+        return f"<ul><li>Home</li></ul><{around}><h1>Head {i}</h1><p>We write about this every week.</p><p>Text {i}</p></{around}><ul><li>About us</li></ul>"
+
+    for around in ("article", "div"):
+        rows = [(i, f"http://{n}.org/{i}", page(i, around), None) for n in (9, 12) for i in range(n)]
+        for r in extract_main_text(table(rows, PAGES)).where("url like 'http://12%' or page_id < 9").collect():
+            text = f"Head {r.page_id}\nWe write about this every week.\nText {r.page_id}"
+            assert r.text == (text if around == "article" or "/12." in r.url else f"Home\n{text}\nAbout us")
+
+
 def test_all_sections_of_a_page_without_an_article_element_are_kept(table):
     page = "<h1>Head</h1><div><section id='a'><p>One</p></section><nav>Menu</nav><section id='b'><p>Two is longer</p></section></div><p>End</p>"
     assert [r.text for r in extract_main_text(table([(1, "http://a.org", page, None)], PAGES)).collect()] == ["Head\nOne\nTwo is longer\nEnd"]

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.functions.plan import let
 from tickvault.llm.storage import staged
 
 #: Elements whose content is read as text, not markup, up to their end tag.
-RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math")
+RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template", "svg")
 
 #: Elements that are never part of an article.
 OUTSIDE = frozenset(("aside", "button", "datalist", "dialog", "footer", "form", "head", "header", "menu", "nav", "object", "select", *RAW))
@@ -37,15 +38,18 @@ BLOCKS = frozenset(
     " h6 header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 
-#: Characters from which a block counts as prose, not as a label or a menu entry.
-PROSE = 100
+#: Characters from which a block counts as prose, not as a label or a menu entry, in templates and beside an article.
+PROSE, PROSE_BESIDE = 100, 40
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Attributes up to the end of a tag.  A quote only hides a ``>`` after an equals sign; a stray one is part of a name.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b(?P<rawnames>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<names>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>"
+    rf"|<(?P<raw>{'|'.join(RAW)})\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<names>{ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -246,21 +250,53 @@ def deduce_templates(pages: DataFrame, least_pages: int) -> DataFrame:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's key and blocks; ``part`` is 0 in an article element, 1 in a main element and 2 elsewhere."""
+    """Each page's key and blocks; ``part`` is 0 in an article element, 1 in a main element and 2 elsewhere, ``around`` stands for the elements."""
     for batch in batches:
-        keys, texts, parts, ends = [], [], [], [0]
+        keys, texts, parts, around, ends = [], [], [], [], [0]
         for page_id, page in zip(batch.column(0), batch.column(3), strict=True):
             blocks, _, key = _inside(page.as_py())
             # Pages without text have no template; keys of their own spread them.
             keys.append(key if blocks else _key("", str(page_id)))
             texts += [b.text for b in blocks]
             parts += [0 if "article" in b.path else 1 if "main" in b.path else 2 for b in blocks]
+            around += [_key(*b.path) for b in blocks]
             ends.append(len(texts))
-        blocks = pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(parts, pa.int32())], ["text", "part"])
+        fields = [pa.array(texts, pa.string()), pa.array(parts, pa.int32()), pa.array(around, pa.int64())]
+        blocks = pa.StructArray.from_arrays(fields, ["text", "part", "around"])
         columns = [*batch.columns[:3], pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), blocks)]
         yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "host", "page", "blocks"])
 
 
+def _article(blocks: Column, fixed: Column) -> Column:
+    """The text blocks of the article among a page's ``blocks``, of which those at ``fixed`` recur on the host's pages.
+
+    Recurring blocks between the page's own text, in the same kind of element, are part of it.
+    """
+    numbered = F.transform(blocks, lambda b, i: b.withField("at", i).withField("own", ~F.array_contains(fixed, i)))
+
+    def kept(all_blocks: Column) -> Column:
+        def within(own: Column) -> Column:
+            first, last = (F.element_at(own, i)["at"] for i in (1, -1))
+            return F.filter(
+                all_blocks, lambda b: b["own"] | (b["at"].between(first, last) & ((b["part"] < 2) | F.array_contains(own["around"], b["around"])))
+            )
+
+        own = F.filter(all_blocks, lambda b: b["own"])
+        return F.when(F.size(own) > 0, let(own, within)).otherwise(own)
+
+    def chosen(left: Column) -> Column:
+        best = F.array_min(left["part"])
+
+        def size(some: Column) -> Column:
+            return F.aggregate(some, F.lit(0), lambda n, b: n + F.length(b["text"]))
+
+        inside = F.filter(left, lambda b: b["part"] == best)
+        beside = F.filter(left, lambda b: (b["part"] > best) & (F.length(b["text"]) >= PROSE_BESIDE))
+        return F.when(size(beside) > size(inside), left).otherwise(inside)["text"]
+
+    return let(let(numbered, kept), chosen)
+
+
 def extract_main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """(``page_id``, ``url``, ``text``) for every row of ``pages``: the article without what surrounds it.
 
@@ -268,6 +304,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     page's blocks are read again, and what is neither template nor menu, header, footer,
     sidebar, notice, advert, form, script, style or comment section is returned, one
     block a line: all of it in article elements, or else in main elements, or else on the page.
+    If more prose stands beside such elements than text in them, they are teasers, and all is returned.
+    Paragraphs that recur on a host's pages are kept where they stand between a page's own text.
     On hosts with fewer than ``least_pages`` different pages, only elements and their
     names tell what surrounds an article.
 
@@ -278,9 +316,8 @@ def extract_main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1)), F.lit("")).alias("host")
     rows = pages.select("page_id", "url", host, F.coalesce("html", F.lit("")).alias("html"))
     templates = staged(deduce_templates(rows, least_pages), "templates")
-    schema = f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, host string, page long, blocks array<struct<text: string, part: int>>"
+    block = "text: string, part: int, around: bigint"
+    schema = f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, host string, page long, blocks array<struct<{block}>>"
     read = rows.mapInArrow(_read, schema).join(templates, ["host", "page"], "left")
     fixed = F.coalesce("places", F.array().cast("array<int>"))
-    kept = read.select("page_id", "url", F.filter("blocks", lambda _, i: ~F.array_contains(fixed, i)).alias("kept"))
-    best = kept.withColumn("best", F.array_min("kept.part"))
-    return best.select("page_id", "url", F.array_join(F.filter("kept", lambda b: b["part"] == F.col("best"))["text"], "\n").alias("text"))
+    return read.select("page_id", "url", F.array_join(_article(F.col("blocks"), fixed), "\n").alias("text"))

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.storage import staged
-from tickvault.llm.tours import SHORT, list_places, running
+from tickvault.llm.tours import SHORT, list_places
 from tickvault.operators.reports import with_positions
+from tickvault.operators.running import running
 
 
 def _beginnings(turns: DataFrame) -> DataFrame:
@@ -29,9 +30,9 @@ def _beginnings(turns: DataFrame) -> DataFrame:
     said = [F.xxhash64(F.lit(seed), F.length(role), role, text).alias(f"said{seed}") for seed in (1, 2)]
     short = turns.where("conv_id is not null").select("conv_id", "turn", *said, F.octet_length(text).cast("long").alias("bytes"))
     placed = with_positions(short, ["conv_id", "turn", "said1", "said2"], "at")
-    placed = running(placed, "at", {"depth": (F.sum(F.lit(1).cast("long")), F.sum)}, ("conv_id",))
+    placed = running(placed, "at", {"depth": ("sum", F.lit(1).cast("long"))}, ("conv_id",))
     placed = placed.withColumns({f"own{seed}": F.xxhash64(F.lit(seed), "depth", f"said{seed}") for seed in (1, 2)})
-    named = running(placed, "at", {f"all{seed}": (F.bit_xor(f"own{seed}"), F.bit_xor) for seed in (1, 2)}, ("conv_id",))
+    named = running(placed, "at", {f"all{seed}": ("xor", f"own{seed}") for seed in (1, 2)}, ("conv_id",))
     parent = F.struct(*(F.col(f"all{seed}").bitwiseXOR(F.col(f"own{seed}")).alias(f"h{seed}") for seed in (1, 2)))
     return named.select("conv_id", "depth", F.struct(F.col("all1").alias("h1"), F.col("all2").alias("h2")).alias("prefix"), parent.alias("parent"), "bytes")
 
@@ -74,14 +75,14 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, short:
     places = list_places(_tour(nodes, families), short).withColumn("node", F.shiftright("item", 1))
     entered = F.when(F.col("item") % 2 == 0, 1).otherwise(0)
     arcs = places.join(gains, "node").withColumns({c: F.col(c) * entered for c in ("saved", "leaf")})
-    sums = running(arcs, "place", {f"{c}_so_far": (F.sum(c), F.sum) for c in ("saved", "leaf")})
+    sums = running(arcs, "place", {f"{c}_so_far": ("sum", c) for c in ("saved", "leaf")})
     # Both totals only grow, so the greater one stands at the exit; the entered node counts itself.
     within = {c: F.max(f"{c}_so_far") - F.min(f"{c}_so_far") + F.max(c) for c in ("saved", "leaf")}
     subtrees = sums.groupBy("node").agg(within["leaf"].alias("n_leaves"), within["saved"].alias("saved_tokens"))
 
     # The first child knows its parent, and the others take it from there.
     parents = families.select(F.col("first").alias("node"), F.struct("first", F.col("conv_id").alias("parent_conv_id")).alias("told"))
-    told = running(nodes.join(parents, "node", "left"), "node", {"family": (F.max("told"), F.max)})
+    told = running(nodes.join(parents, "node", "left"), "node", {"family": ("max", "told")})
     found = told.join(subtrees, "node").join(children, "node", "left").select(
         "depth", "prefix", "conv_id", "family.parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0).cast("long")).alias("n_children"), "n_leaves", "saved_tokens"
     )

@@ -1,42 +1,17 @@
-"""Places along a linked list, and running totals along places, for lists that no single task could hold."""
+"""Places along a linked list that no single task could hold."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.storage import staged
 
 #: A list of at most this many items is followed by one task.
 SHORT = 1 << 15
-BLOCK = 1 << 14
-
-
-def running(rows: DataFrame, at: str, totals: dict[str, tuple], group: tuple[str, ...] = (), block: int = BLOCK) -> DataFrame:
-    """Add running totals along ``at``, a whole number that is unique within each group.
-
-    ``totals`` names each new column and gives its aggregate and how two of its values combine.
-    Totals are taken per block of places first and carried from block to block, so
-    no task gets more than ``block`` rows of a group.  Before the first value a total is null.
-    """
-    rows = rows.withColumn("_block", F.floor(F.col(at) / block))
-    whole = rows.groupBy(*group, "_block").agg(*(value.alias(f"_{name}") for name, (value, _) in totals.items()))
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = whole.select(*group, "_block", *(again(f"_{name}").over(earlier).alias(f"_{name}") for name, (_, again) in totals.items()))
-    within = Window.partitionBy(*group, "_block").orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
-    joined = rows.join(carried, [*group, "_block"])
-    new = {}
-    for name, (value, again) in totals.items():
-        new[name] = _combined(again, F.col(f"_{name}"), value.over(within))
-    return joined.withColumns(new).drop("_block", *(f"_{name}" for name in totals))
-
-
-def _combined(again, left: Column, right: Column) -> Column:
-    both = {F.sum: lambda: left + right, F.max: lambda: F.greatest(left, right), F.bit_xor: lambda: left.bitwiseXOR(right)}[again]()
-    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(both)
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
