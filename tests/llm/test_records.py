@@ -146,7 +146,8 @@ def test_tool_calls_are_linked_checked_and_ordered(table):
         ],
         "conv_id long, turn long, call_id string, name string, arguments string, after string",
     )
-    results = table([("a", "é"), ("b", None), ("c", "1"), (None, "2"), ("b", None)], "call_id string, content string")
+    results = [(1, "a", "é"), (1, "b", None), (1, "c", "1"), (1, None, "2"), (1, "b", None)]
+    results = table(results, "conv_id long, call_id string, content string")
     rows = {r.call_id: r for r in link_tool_calls(calls, results, tools).collect()}
     status = {k: r.status for k, r in rows.items()}
     assert status == {"a": "ok", "b": "ok", "c": "bad_arguments", "d": "unknown_tool", "e": "bad_json", "f": "cycle", "g": "cycle", "h": "no_result"}
@@ -157,6 +158,19 @@ def test_tool_calls_are_linked_checked_and_ordered(table):
 
 def test_long_chains_of_calls(table):
     calls = table([(1, i, str(i), "t", "{}", str(i - 1)) for i in range(40)], "conv_id long, turn long, call_id string, name string, arguments string, after string")
-    none = table([], "call_id string, content string")
+    none = table([], "conv_id long, call_id string, content string")
     rows = link_tool_calls(calls, none, table([], "name string, parameter string, type string, required boolean")).collect()
     assert sorted((r.turn, r.depth) for r in rows) == [(i, i) for i in range(40)]
+
+
+def test_ids_belong_to_their_conversation(table):
+    calls = [(1, 0, "call_0", "t", "{}", None), (1, 1, "call_1", "t", "{}", "call_0"), (2, 0, "call_0", "t", "{}", "call_1"), (None, 0, "call_0", "t", "{}", None)]
+    calls = table(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    results = table([(1, "call_0", "one"), (2, "call_0", "two"), (2, "call_9", "lost")], "conv_id long, call_id string, content string")
+    tools = table([("t", None, None, None)], "name string, parameter string, type string, required boolean")
+    rows = link_tool_calls(calls, results, tools).collect()
+    found = {(r.conv_id, r.call_id): (r.status, r.depth) for r in rows}
+    assert len(rows) == 5 and found == {
+        (1, "call_0"): ("ok", 0), (1, "call_1"): ("no_result", 1), (2, "call_0"): ("ok", 0), (2, "call_9"): ("no_call", None), (None, "call_0"): ("no_result", 0)
+    }
+    assert '"result":"two"' in next(r.message for r in rows if (r.conv_id, r.call_id) == (2, "call_0"))

@@ -9,10 +9,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tickvault.llm.components import connected_components
-from tickvault.llm.decontaminate import find_leaks
+from tickvault.llm.decontaminate import align, find_leaks
+from tickvault.llm.hashing import CHUNK, RollingHash
 from tickvault.llm.language import identify_languages
 from tickvault.llm.mixing import mix_sources
-from tickvault.llm.quality import score_quality
+from tickvault.llm.quality import KIND_OF, KINDS, PAIRS, features, score_quality
 from tickvault.llm.simhash import near_copies, trie_pairs
 from tickvault.llm.substrings import remove_repeats, repeated_strings
 
@@ -131,6 +132,30 @@ def test_items_with_many_inserted_words_are_found(table):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)] and found[0].similarity >= 0.825
 
 
+def test_alignment_equals_a_textbook_one():
+    rng = np.random.default_rng(3)
+    items = [rng.integers(1, 5, rng.integers(1, 12)).astype(np.uint64) * np.uint64(4) for _ in range(200)]
+    passages = [rng.integers(1, 5, rng.integers(1, 20)).astype(np.uint64) * np.uint64(4) for _ in range(200)]
+    for item, passage, found in zip(items, passages, align(items, passages), strict=True):
+        score = [0] * (len(passage) + 1)
+        for word in item:
+            row = [score[0] - 1]
+            for i, other in enumerate(passage):
+                row.append(max(score[i] + (1 if word == other else -1), score[i + 1] - 1, row[i] - 1))
+            score = row
+        assert found == max(score)
+
+
+def test_half_copied_and_short_items(table):
+    rng = random.Random(12)
+    words = text(rng, 40).split()
+    docs = [(1, " ".join([text(rng, 50), *words[:24], text(rng, 50)]), None, None, None), (2, "So it is: Forty-two, he said.", None, None, None)]
+    items = table([(7, " ".join(words)), (8, "forty two"), (9, "two he"), (10, "IT"), (11, "..."), (12, "two forty")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(table(docs, DOCS), items, min_similarity=0.5).collect()}
+    assert found[1, 7] == pytest.approx(0.6, abs=0.03)
+    assert {k: v for k, v in found.items() if k[0] == 2 and v >= 0.8} == {(2, 8): 1.0, (2, 9): 1.0, (2, 10): 1.0}
+
+
 def test_items_are_found_in_any_script(table):
     rng = random.Random(10)
 
@@ -181,6 +206,29 @@ def test_languages_and_quality_are_learned(table, spark, sf001):
     assert np.mean(np.array(good)[:, None] > np.array(bad)) > 0.97
 
 
+def test_features_do_not_depend_on_neighbouring_texts():
+    texts = [b"One, two!", b"", b"x", "é é é".encode(), b"", b"The end. The end."]
+    hashes = RollingHash(CHUNK + 1)
+    offsets = np.cumsum([0, *map(len, texts)])
+    together = features(hashes, offsets, np.frombuffer(b"".join(texts), np.uint8))
+    for found, one in zip(together, texts, strict=True):
+        alone = features(hashes, np.array([0, len(one)]), np.frombuffer(one, np.uint8))[0]
+        assert np.array_equal(found, alone)
+        counts = np.zeros(PAIRS)
+        for a, b in zip(one, one[1:]):
+            counts[KIND_OF[a] * (len(KINDS) + 2) + KIND_OF[b]] += 1
+        assert np.allclose(found[:PAIRS], np.sqrt(counts / max(len(one), 1)))
+
+
+def test_quality_needs_no_labels_of_bad_texts(table):
+    rng = random.Random(7)
+    good = [(i, f"{text(rng, 60)}. {text(rng, 30)}.", None, None, None) for i in range(700)]
+    bad = [(1000 + i, " ".join(rng.choice(["$$$ !!!", "BUY NOW", "| * | *", "123 #"]) for _ in range(40)), None, None, None) for i in range(300)]
+    labels = table([(i, 1) for i in range(0, 700, 3)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(table(good + bad, DOCS), labels).collect()}
+    assert np.mean([scores[d[0]] < 0.5 for d in bad]) > 0.95 and np.mean([scores[d[0]] >= 0.5 for d in good]) > 0.95
+
+
 def test_texts_that_nothing_can_be_learned_from(table, odd_docs):
     calls = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(table(odd_docs, DOCS)).collect()}
     assert calls[200] == calls[201] == calls[202] == ("und", 0.0) and calls[203][0] == "yy"

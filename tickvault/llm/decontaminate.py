@@ -63,12 +63,14 @@ def _filter_of(seeds: DataFrame) -> np.ndarray:
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
-    """Best local alignment (Smith-Waterman) of each item with its passage: 1 for an equal word, -1 for another or a gap.
+    """Best alignment (Smith-Waterman) of each whole item with a part of its passage: 1 for an equal word, -1 for another or a gap.
 
-    All pairs advance together, one word of the items at a time.  Gaps along the
-    passage are a running maximum, as each costs the same.
+    Words of the passage before and after that part are free; words of the item
+    without a partner are gaps, at its ends too.  All pairs advance together, one word of the items at a time.
+    Gaps along the passage are a running maximum, as each costs the same.
     """
-    rows, width = max(map(len, items)), max(map(len, passages))
+    sizes = np.array([len(item) for item in items])
+    rows, width = int(sizes.max()), max(map(len, passages))
     left, right = np.zeros((len(items), rows), np.uint64), np.ones((len(items), width), np.uint64)
     for i, (item, passage) in enumerate(zip(items, passages, strict=True)):
         left[i, : len(item)], right[i, : len(passage)] = item | np.uint64(2), passage | np.uint64(2)
@@ -77,9 +79,9 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     for row in range(rows):
         fresh = score - 1
         np.maximum(fresh[:, 1:], score[:, :-1] + np.where(right == left[:, row, None], 1, -1), out=fresh[:, 1:])
-        np.maximum(fresh, 0, out=fresh)
         score = np.maximum.accumulate(fresh + slope, axis=1) - slope
-        np.maximum(best, score.max(axis=1), out=best)
+        ended = sizes == row + 1
+        best[ended] = score[ended].max(axis=1)
     return best
 
 
@@ -110,6 +112,20 @@ def _score(batches: Iterator[pa.RecordBatch], min_similarity: float) -> Iterator
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(similarity)], ["doc_id", "item_id", "similarity"])
 
 
+def _candidates(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
+    """(``doc_id``, ``item_id``, ``starts``): where items may begin in texts, from rare runs of ``seed_words`` words that both hold."""
+    doc_type, item_type = (t.schema[0].dataType.simpleString() for t in (texts, items))
+    grams = staged(items.select("item_id", "item").mapInArrow(_grams(seed_words, None), f"id {item_type}, word long, gram long"), "item-grams")
+    grams = grams.select(F.col("id").alias("item_id"), F.col("word").alias("place"), "gram")
+    hits = texts.mapInArrow(_grams(seed_words, _filter_of(grams)), f"id {doc_type}, word long, gram long")
+    hits = staged(hits.withColumnRenamed("id", "doc_id"), "seed-hits")
+    seen = grams.join(hits.groupBy("gram").agg(F.count("*").alias("n")), "gram")
+    usual = F.percentile("n", F.lit(0.5)).over(Window.partitionBy("item_id"))
+    rare = seen.withColumn("usual", usual).where("n <= 10 * usual").select("item_id", "place", "gram")
+    start = F.floor((F.col("word") - F.col("place")) / STEP) * STEP
+    return hits.join(rare, "gram").groupBy("doc_id", "item_id").agg(F.collect_set(start).alias("starts"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """(``doc_id``, ``item_id``, ``similarity``) for each benchmark item that a document contains.
 
@@ -117,28 +133,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_s
     spaces, each character is a word.  Seeds are runs of
     ``seed_words`` words that are rare for their item: the corpus holds them at most ten
     times as often as the item's median seed.  The measure is relative, so an item
-    that leaked into very many documents keeps its seeds.  Where a document shares a
-    seed with an item, the passage around it is aligned with the item
+    that leaked into very many documents keeps its seeds.  A shorter item is its own seed.
+    Where a document shares a seed with an item, the passage around it is aligned with the item
     (Smith-Waterman); ``similarity`` is the share of the item's words that match, less
     half the gaps and extra words, and pairs below ``min_similarity`` are left out.
 
-    Null and empty texts, and items with fewer than ``seed_words`` words, match
-    nothing.  Repeated rows and items with equal texts are found for each id;
+    Null and empty texts and items match nothing.  Repeated rows and items with equal texts are found for each id;
     rows with equal ids count as one document.  Extra columns are ignored.
     """
-    texts = docs.select("doc_id", _spaced("text").alias("text")).where("text is not null")
+    raw = docs.select("doc_id", "text").where("text is not null")
+    texts = raw.select("doc_id", _spaced("text").alias("text"))
     items = benchmark.select("item_id", _spaced("text").alias("item")).where("item is not null").distinct()
+    words = F.size(F.filter(F.split(F.col("item").cast("string"), " "), lambda w: w != ""))
+    items = staged(items.withColumn("seed", F.least(words, F.lit(seed_words))).where("seed > 0"), "items")
     doc_type, item_type = (t.schema[0].dataType.simpleString() for t in (texts, items))
-    grams = staged(items.mapInArrow(_grams(seed_words, None), f"id {item_type}, word long, gram long"), "item-grams")
-    grams = grams.select(F.col("id").alias("item_id"), F.col("word").alias("place"), "gram")
-    hits = texts.mapInArrow(_grams(seed_words, _filter_of(grams)), f"id {doc_type}, word long, gram long")
-    hits = staged(hits.withColumnRenamed("id", "doc_id"), "seed-hits")
-    seen = grams.join(hits.groupBy("gram").agg(F.count("*").alias("n")), "gram")
-    usual = F.percentile("n", F.lit(0.5)).over(Window.partitionBy("item_id"))
-    rare = seen.withColumn("usual", usual).where("n <= 10 * usual").select("item_id", "place", "gram")
-    start = F.floor((F.col("word") - F.col("place")) / STEP) * STEP
-    places = hits.join(rare, "gram").groupBy("doc_id", "item_id").agg(F.collect_set(start).alias("starts"))
-    pairs = staged(places, "leak-candidates").join(items, "item_id").join(texts, "doc_id")
+    places = _candidates(texts, items.where(F.col("seed") == seed_words), seed_words)
+    for shorter in sorted(row["seed"] for row in items.where(F.col("seed") < seed_words).select("seed").distinct().collect()):
+        places = places.union(_candidates(texts, items.where(F.col("seed") == shorter), shorter))
+    # Only texts of candidates are cut into words again.
+    pairs = staged(places, "leak-candidates").join(items, "item_id").join(raw, "doc_id").withColumn("text", _spaced("text"))
     scored = pairs.select("doc_id", "item_id", "text", "item", "starts").mapInArrow(
         partial(_score, min_similarity=min_similarity), f"doc_id {doc_type}, item_id {item_type}, similarity double"
     )

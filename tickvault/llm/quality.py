@@ -32,8 +32,10 @@ def features(hashes: RollingHash, offsets: np.ndarray, text: np.ndarray) -> np.n
     for at in range(int(offsets[0]), int(offsets[-1]), CHUNK):
         stop = min(at + CHUNK + 1, int(offsets[-1]))
         kinds = KIND_OF.take(text[at:stop])
-        owner = np.searchsorted(offsets, np.arange(at, stop - 1), side="right") - 1 if n > 1 else np.zeros(max(stop - at - 1, 0), int)
-        counts += np.bincount(owner * PAIRS + kinds[:-1] * (len(KINDS) + 2) + kinds[1:], minlength=n * PAIRS)
+        owner = np.searchsorted(offsets, np.arange(at, stop), side="right") - 1
+        pairs = owner[:-1] * PAIRS + kinds[:-1] * (len(KINDS) + 2) + kinds[1:]
+        # A text's last byte and the next text's first one are no pair.
+        counts += np.bincount(pairs[owner[:-1] == owner[1:]], minlength=n * PAIRS)
     words, owner = word_hashes(hashes, text, offsets)
     total = np.bincount(owner, minlength=n)
     order = np.lexsort((words, owner))
@@ -95,6 +97,30 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, units: int = 1
     return model
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, splits: int = 15, seed: int = 5) -> float:
+    """The share of good texts among unlabelled ones, from trusted good texts and the unlabelled ones alone.
+
+    A linear model learns from half of the rows what trusted texts have that unlabelled ones lack.  On
+    the other half, unlabelled texts reach a high score at least as often as good ones among them do.  So the share can't
+    exceed the ratio of the two frequencies at any score, and the smallest ratio is an estimate.
+    Only scores that a fifth of the trusted texts reach are asked, as rarer ones say little.  The
+    mean over several ``splits`` is returned, as one varies with few rows.
+    """
+    rng = np.random.default_rng(seed)
+    mean, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
+    good, unlabelled = (np.clip((rows - mean) / spread, -8, 8) for rows in (good, unlabelled))
+    estimates = []
+    for _ in range(splits):
+        mixed = [rows[rng.permutation(len(rows))] for rows in (good, unlabelled)]
+        (p, p_held), (u, u_held) = ((rows[::2], rows[1::2] if len(rows) > 1 else rows) for rows in mixed)
+        slope = np.linalg.solve(p.T @ p / len(p) + u.T @ u / len(u) + 0.05 * np.eye(p.shape[1]), p.mean(axis=0) - u.mean(axis=0))
+        scores, others = np.sort(p_held @ slope), np.sort(u_held @ slope)
+        reached = np.arange(len(scores), 0, -1) / len(scores)
+        ratios = (1 - np.searchsorted(others, scores) / len(others)) / reached
+        estimates.append(ratios[reached >= 0.2].min())
+    return float(np.clip(np.mean(estimates), 0.05, 0.95))
+
+
 def _measured(columns: list[str], model: QualityModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RollingHash(CHUNK + 1)
@@ -123,19 +149,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, may_learn: Column | None =
 
     Learns from at most ``rows`` texts with label ``quality`` 1 and as many texts of any
     kind whose labels it doesn't see, both from rows that satisfy ``may_learn`` (default: all).
-    The share of good texts among the latter is estimated by that among labelled rows.
+    The share of good texts among the latter is estimated from the same rows (see ``estimate_prior``), so labels of bad texts aren't needed.
 
     Null texts count as empty and get a score like any other.  Labels that are null
     aren't learned from; without any good text to learn from every score is 0.5.
     Repeated rows get equal scores; extra columns are ignored.
     """
     allowed = F.lit(True) if may_learn is None else may_learn
-    known = labels.where(allowed & F.col("quality").isNotNull()).select("doc_id", "quality")
-    good = _sample(docs, known.where("quality = 1"), rows)
+    good = _sample(docs, labels.where(allowed & (F.col("quality") == 1)), rows)
     unlabelled = _sample(docs, docs.where(allowed), rows)
     if not len(good) or not len(unlabelled):
         return docs.select("doc_id", F.lit(0.5).alias("score"))
-    prior = min(known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0], 0.99)
-    model = train(good, unlabelled, prior)
+    model = train(good, unlabelled, estimate_prior(good, unlabelled))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary"))
     return texts.mapInArrow(_measured(["doc_id", "score"], model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")

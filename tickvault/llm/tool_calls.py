@@ -55,35 +55,40 @@ def _problems(arguments: Column, types: Column, required: Column) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row for each tool call, with its result, its place and its canonical JSON.
+    """One row for each tool call, with its result, its place and its canonical JSON, and one for each result without a call.
 
     ``calls``: ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON text), ``after``
-    (the call whose result it needs, or null).  ``results``: ``call_id``, ``content``.
+    (the call whose result it needs, or null).  ``results``: ``conv_id``, ``call_id``, ``content``.
     ``tools``: ``name``, ``parameter``, ``type`` (as in JSON Schema), ``required``.
 
     Returns ``conv_id``, ``depth``, ``turn``, ``call_id``, ``name``, ``status``, ``problems`` and
     ``message``.  Within a conversation (``depth``, ``turn``) is a topological order: every
     call comes after the one it needs.  ``message`` has sorted keys and no
-    spaces.  ``status`` is the first that holds of ``cycle``, ``unknown_tool``, ``bad_json``,
+    spaces.  ``status`` is the first that holds of ``no_call``, ``cycle``, ``unknown_tool``, ``bad_json``,
     ``bad_arguments``, ``no_result`` and ``ok``.
 
-    A call without an id is left out, as nothing can refer to it.  Of several calls with one id,
-    the earliest counts, and of several results the smallest text.  A needed call that
+    Ids belong to their conversation, so another one can use them again.  A call without an id is left out, as nothing can
+    refer to it.  Of several calls with one id in a conversation, the earliest counts, and of several results the smallest text.  A needed call that
     doesn't exist is no obstacle.  Extra columns are ignored.
     """
-    first = F.min(F.struct("conv_id", "turn", "name", "arguments", "after")).alias("call")
-    calls = staged(calls.where("call_id is not null").groupBy("call_id").agg(first).select("call_id", "call.*"), "calls")
-    answers = results.where("call_id is not null").groupBy("call_id").agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    key = F.struct("conv_id", "call_id").alias("key")
+    first = F.min(F.struct("turn", "name", "arguments", "after")).alias("call")
+    calls = staged(calls.where("call_id is not null").groupBy(key).agg(first).select("key", "call.*"), "calls")
+    needed = F.when(F.col("after").isNotNull(), F.struct(F.col("key.conv_id").alias("conv_id"), F.col("after").alias("call_id")))
+    depths = call_depths(calls.select(F.col("key").alias("call_id"), needed.alias("after"))).withColumnRenamed("call_id", "key")
+    answers = results.where("call_id is not null").groupBy(key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     parameter = F.when(F.col("parameter").isNotNull(), F.struct("parameter", "type"))
     schemas = tools.groupBy("name").agg(
         F.map_from_entries(F.collect_set(parameter)).alias("types"), F.collect_set(F.when(F.col("required"), F.col("parameter"))).alias("required")
     )
-    linked = calls.join(call_depths(calls.select("call_id", "after")), "call_id").join(answers, "call_id", "left").join(schemas, "name", "left")
+    linked = calls.join(depths, "key").withColumn("called", F.lit(True)).join(answers, "key", "full").join(schemas, "name", "left")
+    linked = linked.withColumns({"conv_id": F.col("key.conv_id"), "call_id": F.col("key.call_id")})
     parsed = F.try_parse_json("arguments")
     linked = linked.withColumn("parsed", parsed).withColumn("given", F.expr("try_cast(parsed AS map<string, variant>)"))
     linked = linked.withColumn("problems", F.coalesce(_problems(F.col("given"), F.col("types"), F.col("required")), F.array().cast("array<string>")))
     status = (
-        F.when(F.col("depth").isNull(), "cycle")
+        F.when(F.col("called").isNull(), "no_call")
+        .when(F.col("depth").isNull(), "cycle")
         .when(F.col("types").isNull(), "unknown_tool")
         .when(F.col("given").isNull(), "bad_json")
         .when(F.size("problems") > 0, "bad_arguments")
