@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the
 folder of tables.  All but the last return the columns of ``documents``.
+
+Documents without a text, or with a null in any other column, pass through the stages like
+others, except that no language can be told for a text without letters.  Rows with equal ids are taken or left together, an
+empty table stays empty, and further columns are kept.
 """
 
 from __future__ import annotations
@@ -23,7 +27,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no letters, or no class with a probability of 0.3."""
+    """Drop documents whose language can't be told: no letters, or no class with a probability of 0.3.
+
+    If no document names its language, none can be learned, and all documents stay.
+    """
+    if docs.where("lang IS NOT NULL").isEmpty():
+        return docs
     calls = identify_languages(docs)
     return _without(docs, calls.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.3)))
 
@@ -40,9 +49,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     of that character goes too.
     """
     left = remove_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(
-        F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    )
+    # Read as one character per byte, to tell whole characters from such remains.
+    whole = r"([\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
+    mended = F.encode(F.regexp_replace(F.decode("kept", "ISO-8859-1"), whole, "$1"), "ISO-8859-1")
+    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(F.make_valid_utf8(mended.cast("string")))
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return left.select(*(columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
@@ -53,9 +63,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, and how often, in ``copies``."""
+    """The documents that the mix takes, and how often, in ``copies``, which replaces an input column of that name."""
     taken = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id").select(*(docs[c] for c in docs.columns), taken.copies)
+    return docs.join(taken, "doc_id").select(*(docs[c] for c in docs.columns if c != "copies"), taken.copies)
 
 
 STAGES = [

@@ -23,6 +23,9 @@ WINDOW_BARS = 20
 RSI_BARS = 14
 BLOCK_BARS = 100_000
 
+# Accuracy of delay sketches: larger ones err less.
+SKETCH_SIZE = 2000
+
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
 
@@ -270,6 +273,35 @@ def feed_health(topic: DataFrame, watchlist: DataFrame) -> DataFrame:
     return joined.select("hour", "messages", "accepted", "silent_symbols", "median_delay", "p95_delay", "max_delay")
 
 
+def delay_summaries(topic: DataFrame) -> DataFrame:
+    """One small summary of feed delays per UTC hour of arrival: ``hour``, ``delays`` and a sketch of their distribution.
+
+    A sketch holds a few thousand delays however many there were.
+    """
+    staged = live.live_stage(live.decode_messages(topic, keep=["msg_time"])).where(F.col("stage") == live.ACCEPTED)
+    arrived = F.unix_micros("msg_time")
+    delays = staged.select(F.floor(arrived / HOUR).alias("hour"), (arrived - bar_micros_utc()).alias("delay")).where("delay IS NOT NULL")
+    return delays.groupBy("hour").agg(F.count("*").alias("delays"), F.kll_sketch_agg_bigint("delay", SKETCH_SIZE).alias("sketch"))
+
+
+def delay_profile(summaries: DataFrame) -> DataFrame:
+    """Delay percentiles in seconds per UTC day and month, from stored summaries alone.
+
+    Sketches merge, so any period can be asked.  Ranks are right to well within one percent.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("hour") / 24).cast("int"))
+    periods = F.array(
+        F.struct(F.lit("day").alias("period"), day.alias("period_start")),
+        F.struct(F.lit("month").alias("period"), F.trunc(day, "month").alias("period_start")),
+    )
+    dealt = summaries.select("delays", "sketch", F.inline(periods))
+    merged = dealt.groupBy("period", "period_start").agg(F.sum("delays").alias("delays"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    ranks = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    shares = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name) for name, rank in ranks.items())
+    found = merged.select("period", "period_start", "delays", *shares)
+    return found.withColumns({name: F.col(name) / SECOND for name in ranks})
+
+
 def exact_quantiles(delays: DataFrame, shares: dict[str, tuple[int, int]]) -> DataFrame:
     """Per ``hour``, the smallest delay in seconds that a share (numerator, denominator) of delays does not exceed.
 

@@ -53,6 +53,13 @@ def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     return charts.feed_health(tables.read_topic(spark, folder), tables.read_watchlist(spark, folder))
 
 
+def delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay percentiles per day and month, from hourly summaries stored in the run's workspace."""
+    path = W.new_workspace(spark, "delays").sub("hours")
+    charts.delay_summaries(tables.read_topic(spark, folder)).write.parquet(path)
+    return charts.delay_profile(spark.read.schema("hour long, delays long, sketch binary").parquet(path))
+
+
 # -- reference SQL -------------------------------------------------------------
 # Independent statements of what the jobs return, for DuckDB over the landed
 # tables registered as views under their names.

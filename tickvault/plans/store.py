@@ -19,6 +19,7 @@ from tickvault.operators import fold, live, merge, reports
 from tickvault.plans.sql_parts import BARS, DECODED_CTE, merged_sql
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
+from tickvault.sources.layout import read_by_symbol_and_time, write_by_symbol_and_time
 from tickvault.sources.repair import ReplicaRepair
 
 PRIMARY = "primary_bars"
@@ -66,6 +67,13 @@ def export_sorted(spark: SparkSession, folder: str) -> DataFrame:
     return reports.export_sorted(tables.read_stored(spark, folder))
 
 
+def bars_by_symbol_and_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The primary table in 64 files from which one symbol or one hour is read by few, with each row's file."""
+    path = W.new_workspace(spark, "layout").sub("bars")
+    write_by_symbol_and_time(tables.read_stored(spark, folder), path)
+    return read_by_symbol_and_time(spark, path)
+
+
 # -- lifecycle -----------------------------------------------------------------
 
 
