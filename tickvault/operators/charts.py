@@ -58,15 +58,18 @@ def summary(time: str = "bar_time") -> list[Column]:
     ]
 
 
-def daily_bars(stored: DataFrame) -> DataFrame:
-    """Per symbol and date: the day bar, average traded price, change from the day before and rank by value."""
+def changed_days(stored: DataFrame) -> DataFrame:
+    """Per symbol and date: the day bar, the value traded and the change in percent from the symbol's day before."""
     value = F.sum(F.col("close") * F.col("volume")).cast("decimal(38,4)")
     days = timed_bars(stored).groupBy("symbol", "trade_date").agg(*summary(), value.alias("traded_value"))
     before = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date")).cast("double")
-    change = F.when(before != 0, F.lit(100.0) * (F.col("close").cast("double") / before - 1))
+    return days.withColumn("change_pct", F.when(before != 0, F.lit(100.0) * (F.col("close").cast("double") / before - 1)))
+
+
+def daily_bars(stored: DataFrame) -> DataFrame:
+    """Per symbol and date: the day bar, average traded price, change from the day before and rank by value."""
     vwap = F.when(F.col("volume") != 0, F.col("traded_value").cast("double") / F.col("volume"))
-    days = days.withColumns({"vwap": vwap, "change_pct": change})
-    return _ranked(days).select(
+    return _ranked(changed_days(stored).withColumn("vwap", vwap)).select(
         "symbol", "trade_date", *VALUES[:4], "bars", "volume", "traded_value", "vwap", "change_pct", "value_rank"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import session as W
-from tickvault.operators import charts, live, quotes, responses
+from tickvault.operators import charts, live, quotes, related, responses
 from tickvault.plans import store
 from tickvault.plans.sql_parts import BARS, DECODED_CTE, SERIES_CTE, merged_sql
 from tickvault.sources import tables
@@ -43,6 +43,12 @@ def price_before_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.price_before_fetch(newest, staged.where(F.col("stage") == live.ACCEPTED))
 
 
+def related_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbols whose daily changes move most closely with each symbol's, after the topic."""
+    bars = store.primary_after_topic(spark, W.new_workspace(spark, "related"), folder).read()
+    return related.related_symbols(charts.changed_days(bars))
+
+
 def refetch_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Ranges of minutes that tracked symbols lack in the primary table."""
     return charts.missing_minutes(tables.read_stored(spark, folder), tables.read_watchlist(spark, folder))

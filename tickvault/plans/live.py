@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import session as W
-from tickvault.operators import fold, live, reports
+from tickvault.operators import fold, live, reports, versions
 from tickvault.plans.sql_parts import DECODED_CTE
 from tickvault.sources import tables
 
@@ -43,13 +43,23 @@ def conformed(spark: SparkSession, folder: str) -> DataFrame:
 def conform_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched bars typed for storage, with accepted/reason.
 
-    Rejected rows are also written, with their reason, to a quarantine table in
-    the run's workspace.
+    They are written once, to a table in the run's workspace that keeps accepted rows apart from
+    rejected ones, and read back; its part ``accepted=false`` is the quarantine.
     """
-    ws = W.new_workspace(spark, "conform")
+    path = W.new_workspace(spark, "conform").sub("bars")
     out = conformed(spark, folder)
-    out.where(~F.col("accepted")).write.parquet(ws.sub("quarantine"))
-    return out
+    out.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
+
+
+def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each live bar with the time it became known, written to a history table by date of arrival."""
+    path = W.new_workspace(spark, "versions").sub("history")
+    staged = live.live_stage(live.decode_messages(tables.read_topic(spark, folder), keep=["msg_time"]))
+    history = versions.bar_versions(staged.where(F.col("stage") == live.ACCEPTED))
+    dated = history.withColumn("known_date", F.to_date("known_from"))
+    dated.hint("rebalance", "known_date").write.partitionBy("known_date").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path).select(*history.columns)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +132,20 @@ SELECT symbol, timestamp, open, high, low, close, volume, price_change, movement
        volume_category, writes
 FROM folded"""
 
+BAR_VERSIONS_SQL = f"""WITH {DECODED_CTE}, compared AS (
+  SELECT a.*, m.msg_time,
+    lag((close, volume, price_change, movement, price_range, volume_category)) OVER w AS before,
+    (close, volume, price_change, movement, price_range, volume_category) AS here,
+    first_value(open) OVER w AS first_open, first_value(high) OVER w AS first_high, first_value(low) OVER w AS first_low
+  FROM accepted a JOIN bar_messages m USING (seq)
+  WINDOW w AS (PARTITION BY symbol, timestamp ORDER BY seq)
+)
+SELECT seq, symbol, timestamp, first_open AS open, first_high AS high, first_low AS low, close, volume, price_change,
+  movement, price_range, volume_category, row_number() OVER v AS version, msg_time AT TIME ZONE 'UTC' AS known_from,
+  lead(msg_time) OVER v AT TIME ZONE 'UTC' AS known_to
+FROM compared WHERE before IS DISTINCT FROM here
+WINDOW v AS (PARTITION BY symbol, timestamp ORDER BY seq)"""
+
 LATEST_FROM_FEED_SQL = f"""WITH {DECODED_CTE}
 SELECT symbol, timestamp, open, high, low, close, volume, price_change, movement, price_range, volume_category
 FROM folded

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickvault import schemas as S
 from tickvault import session as W
 from tickvault.functions.arithmetic import storage_price
-from tickvault.operators import fold, live, merge, reports
+from tickvault.operators import fold, live, merge, reports, spellings
 from tickvault.plans.sql_parts import BARS, DECODED_CTE, merged_sql
 from tickvault.sources import tables
 from tickvault.sources.bar_table import BarTable
@@ -225,6 +225,12 @@ def replica_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repair.run()
 
 
+def unify_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """The primary table, after the topic, with misspelt symbols brought back to their plain form."""
+    ws = W.new_workspace(spark, "unify")
+    return spellings.unify_symbols(primary_after_topic(spark, ws, folder), ws.sub("replaced"))
+
+
 # -- single record ---------------------------------------------------------------
 
 
@@ -303,6 +309,13 @@ SELECT (SELECT count(*) FROM bar_store) AS rows_found,
 
 PRIMARY_AFTER_TOPIC_SQL = f"WITH {DECODED_CTE} {_PRIMARY_AFTER_TOPIC}"
 
+_PLAIN_SYMBOL = f"""translate(trim(translate(symbol, '{spellings.FULL_WIDTH}', '{spellings.ASCII.replace("'", "''")}'), ' ' || chr(9) || chr(10) || chr(13)),
+  'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
+
+UNIFIED_SYMBOLS_SQL = f"""WITH {DECODED_CTE}, spelt AS (SELECT *, {_PLAIN_SYMBOL} AS plain FROM ({_PRIMARY_AFTER_TOPIC}))
+SELECT plain AS symbol, * EXCLUDE (symbol, plain), count(*) OVER (PARTITION BY plain, timestamp) AS spellings
+FROM spelt QUALIFY row_number() OVER (PARTITION BY plain, timestamp ORDER BY symbol <> plain, symbol) = 1"""
+
 PRIMARY_COUNT_AFTER_TOPIC_SQL = f"WITH {DECODED_CTE} SELECT count(*) AS record_count FROM ({_PRIMARY_AFTER_TOPIC})"
 
 LATEST_AFTER_TOPIC_SQL = f"""WITH {DECODED_CTE} SELECT * FROM ({_PRIMARY_AFTER_TOPIC})

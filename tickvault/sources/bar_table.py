@@ -102,6 +102,10 @@ class BarTable:
     def business(self) -> DataFrame:
         return self.spark.table(self.name).select(*S.BUSINESS)
 
+    def partitions(self, values: list[str]) -> DataFrame:
+        """The stored columns of some partitions."""
+        return self.spark.table(self.name).where(F.col("bar_hour").isin(values)).select(*self.columns)
+
     def latest(self) -> DataFrame:
         """Each symbol's stored row with the greatest time text, reading little of the table.
 
@@ -145,7 +149,7 @@ class BarTable:
         top = seen.get.get("top")
         self._reserve_ids(-1 if top is None else int(top))
 
-    def _recover(self) -> None:
+    def recover(self) -> None:
         """Finish the publish that a stopped run began, if any, and close every stage left behind."""
         root = f"{self.stage_root}/{self.name}"
         for name in W.list_dirs(self.spark, root):
@@ -186,16 +190,28 @@ class BarTable:
         W.remove_own(self.spark, stage)
         return None
 
+    def rewrite(self, partitions: list[str], rows: DataFrame, label: str) -> None:
+        """Make ``rows``, with their ``status``, the whole content of some partitions; those left without rows are dropped.
+
+        A stop before the last drop leaves old rows in partitions that should be gone; rewriting them again drops them.
+        """
+        if not partitions:
+            return
+        filled: set[str] = set()
+        self._replace(rows, label, on_staged=lambda stage: filled.update(r[0] for r in self.read_stage(stage).select("bar_hour").distinct().collect()))
+        for value in sorted(set(partitions) - filled):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (bar_hour = '{value}')")
+
     def correct(self, prices: DataFrame, stamp: Column | None = None) -> None:
         """Set ``open``, ``high`` and ``low`` of stored keys, which an upsert never changes, and stamp those rows.
 
         ``prices`` holds one row per key with all three prices; keys that are not stored add nothing.
         """
-        self._recover()
+        self.recover()
         parts = touched_partitions(prices)
         if not parts:
             return
-        stored = self.spark.table(self.name).where(F.col("bar_hour").isin(parts)).select(*self.columns).alias("s")
+        stored = self.partitions(parts).alias("s")
         joined = stored.join(prices.select(*S.KEY, *S.FIRST_WRITE, F.lit(True).alias("_new")).alias("p"), S.KEY, "left")
         changes = {c: F.col(f"p.{c}") for c in S.FIRST_WRITE} | {"processed_at": stamp if stamp is not None else run_stamp()}
         new = {c: F.when(F.col("_new"), changes[c]).otherwise(F.col(f"s.{c}")) for c in changes}
@@ -229,11 +245,11 @@ class BarTable:
         is published, for checks on the staged rows.
         """
         self.create()
-        self._recover()
+        self.recover()
         parts = touched_partitions(folded if touching is None else touching)
         if not parts:
             return UpsertResult(None, [], 0, 0)
-        stored = self.spark.table(self.name).where(F.col("bar_hour").isin(parts)).select(*self.columns)
+        stored = self.partitions(parts)
         merged = self.merged(stored, folded, stamp or run_stamp())
         # Counts are gathered while the stage is written.
         seen = Observation("upsert")
