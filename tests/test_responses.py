@@ -81,6 +81,23 @@ def test_flatten_keeps_text(landed):
     assert sorted(r.open for r in rows) == ["1.0000", "n/a"]
 
 
+def test_numbers_keep_their_text(spark):
+    # Made-up bodies: numbers as values, in lists, next to texts that look like them, and where JSON allows none.
+    fields = '{"a": 100.10, "b":1e2 , "c": -0.50, "d": [1.0, {"x": 2.00}], "e": "n: 5.0, \\" 6.0}", "f": true, "g": null, "h": NaN, "i": -Infinity, "j": 7.0}'
+    good = f'{{"n": 3.10, "Time Series (1min)": {{"t: 1, 2": {fields}, "u": 5.0}}}}'
+    bad = [good.replace("100.10", wrong) for wrong in ("01", "1.", "1.2.3", "--1", "+1", ".5", "1 2", "5x")] + [good.replace('"a"', "5"), good + " 5", "5"]
+    long = f'{{"note": {json.dumps("x: 1, " * 200_000)}, "list": [{", ".join(["1.50"] * 100_000)}], "Time Series (1min)": {{"t": {{"a": 1.50}}}}}}'
+    rows = [(i, "ABC", "1min", 200, text) for i, text in enumerate([good, long, *bad])]
+    landed = spark.createDataFrame(rows, "response_id long, symbol string, bar_interval string, status int, body string")
+    series = {r.response_id: r.series for r in R.response_scan(landed).collect()}
+    assert series[0]["t: 1, 2"] == {
+        "a": "100.10", "b": "1e2", "c": "-0.50", "d": '[1.0,{"x":2.00}]', "e": 'n: 5.0, " 6.0}', "f": "true", "g": None,
+        "h": series[0]["t: 1, 2"]["h"], "i": series[0]["t: 1, 2"]["i"], "j": "7.0",
+    }
+    assert series[0]["u"] == {} and series[1] == {"t": {"a": "1.50"}}
+    assert all(series[i + 2] is None for i in range(len(bad)))
+
+
 def test_backfill_fields_and_conform(spark):
     bars = spark.createDataFrame(
         [(1, "ABC", "t", 100.0, 101.0, 99.0, 100.125, 2000000), (2, "ABCDEFGHIJK", "t", 1.0, 1.0, 1.0, 1.0, 1),

@@ -29,6 +29,13 @@ FIELD_MEMBERS = {
 DECIMAL_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
+# A number that is a JSON value, and one after all that precedes it since the last: whole strings and other characters.
+# The quantifiers never give back, so long bodies are read once.
+NUMBER_VALUE = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+(?:[,}\]]|$))"
+NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]|-(?![0-9])|"(?:[^"\\]|\\.)*+")*+)' + NUMBER_VALUE
+# A code point that stands for no character, so that texts don't hold it.
+MARK = "\ufdd0"
+
 
 def series_key(interval: Column | str) -> Column:
     """Name of the series member for an interval: ``Time Series (1min)``."""
@@ -63,6 +70,25 @@ def dedupe_map(m: Column) -> Column:
     return F.when(has_repeats, _last_wins(m)).otherwise(m)
 
 
+def has_numbers(body: Column) -> Column:
+    """Whether a JSON text may hold numbers outside of strings."""
+    return body.rlike(r"[:,\[]\s*+" + NUMBER_VALUE)
+
+
+def numbers_as_text(body: Column) -> Column:
+    """A JSON text whose numbers are marked strings, as the JSON reader would write 100.10 anew as 100.1."""
+    return F.regexp_replace(body, NEXT_NUMBER, f'$1"{MARK}$2{MARK}"')
+
+
+def without_marks(series: Column) -> Column:
+    """A series read from :func:`numbers_as_text`, with each number as it stood in the body."""
+
+    def plain(text: Column) -> Column:
+        return F.regexp_replace(text, f'"?{MARK}([^{MARK}]*){MARK}"?', "$1")
+
+    return F.transform_values(series, lambda k, entry: F.transform_values(entry, lambda name, text: plain(text)))
+
+
 def top_members(body: Column) -> Column:
     """Top-level members of a JSON object body as text, or null when it is not an object."""
     return strict_json(body, T.MapType(T.StringType(), T.StringType()))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickvault import schemas as S
 from tickvault.functions import arithmetic as A
 from tickvault.functions import series as R
-from tickvault.functions.plan import with_computed
+from tickvault.functions.plan import let, with_computed
 from tickvault.operators import live
 
 DEFAULT_INTERVAL = "1min"
@@ -30,10 +30,12 @@ def _parsed(responses: DataFrame) -> DataFrame:
     row's own interval.
     """
     ok = F.col("status") == 200
-    step = with_computed(responses, _top=F.when(ok, R.top_members(F.col("body"))))
+    step = with_computed(responses, _numbers=F.coalesce(ok & R.has_numbers(F.col("body")), F.lit(False)))
+    body = F.when(F.col("_numbers"), R.numbers_as_text(F.col("body"))).otherwise(F.col("body"))
+    step = with_computed(step, _top=F.when(ok, R.top_members(body)))
     step = with_computed(step, _raw=R.raw_series(F.col("_top"), F.col("bar_interval")))
-    step = with_computed(step, series=R.clean_series(F.col("_raw")))
-    return step.drop("_raw")
+    series = let(R.clean_series(F.col("_raw")), lambda s: F.when(F.col("_numbers"), R.without_marks(s)).otherwise(s))
+    return with_computed(step, series=series).drop("_raw", "_numbers")
 
 
 def response_scan(responses: DataFrame) -> DataFrame:
