@@ -55,7 +55,7 @@ def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RollingHash(2 * CHUNK)
         for batch in batches:
-            rows = np.asarray(batch.column(0))
+            rows = batch.column(0)
             offsets, data = flat_bytes(batch.column(1))
             for head, tail in runs(offsets, CHUNK):
                 begin, end = offsets[head], offsets[tail]
@@ -68,8 +68,9 @@ def _anchors(length: int):
                     owner = owners[first + at - begin]
                     start = first + at - offsets[owner]
                     size, lead = (last - first + length).astype(np.int32), (center - first).astype(np.int32)
-                    columns = [anchor.view(np.int64), whole.view(np.int64), rows[owner], start, size, lead]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "run", "row", "first", "size", "lead"])
+                    columns = [pa.array(c) for c in (anchor.view(np.int64), whole.view(np.int64), start, size, lead)]
+                    columns.insert(2, rows.take(pa.array(owner)))
+                    yield pa.RecordBatch.from_arrays(columns, ["anchor", "run", "row", "first", "size", "lead"])
 
     return run
 
@@ -124,42 +125,43 @@ def _repeats(length: int):
             origin = np.r_[0, np.cumsum(sizes)]
             owner = np.searchsorted(origin, begin, side="right") - 1
             first = firsts[owner] + begin - origin[owner]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[owner]), pa.array(first), pa.array(end - begin + length - 1, pa.int32())], ["row", "first", "size"])
+            yield pa.RecordBatch.from_arrays([rows.take(pa.array(owner)), pa.array(first), pa.array(end - begin + length - 1, pa.int32())], ["row", "first", "size"])
 
     return run
 
 
-def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, list[bytes]]]:
     """Whole groups of equal anchors, several small ones together."""
-    held: list[tuple[int, int, int, bytes]] = []
+    held: list[tuple] = []
     size, current = 0, None
     for batch in batches:
         for anchor, *piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if anchor != current and size > BATCH_BYTES:
-                yield _columns(held)
+                yield _columns(held, batch.schema.field("row").type)
                 held, size = [], 0
             current = anchor
             held.append(tuple(piece))
             size += len(piece[-1])
     if held:
-        yield _columns(held)
+        yield _columns(held, batch.schema.field("row").type)
 
 
-def _columns(pieces: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+def _columns(pieces: list[tuple], row_type: pa.DataType) -> tuple[pa.Array, np.ndarray, np.ndarray, list[bytes]]:
     rows, firsts, leads, texts = zip(*pieces, strict=True)
-    return np.array(rows), np.array(firsts), np.array(leads), list(texts)
+    return pa.array(rows, row_type), np.array(firsts), np.array(leads), list(texts)
 
 
 def repeated_spans(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     """(``row``, ``first``, ``size``): byte ranges that strings of ``length`` bytes with another occurrence cover.
 
-    ``rows`` holds (``row`` BIGINT, ``text`` BINARY).  Strings that share an
+    ``rows`` holds (``row``, what names a text, and ``text`` BINARY).  Strings that share an
     anchor come in runs.  A run that occurs twice as a whole is repeated, which
     needs only its hash.  Different runs of one anchor are compared as texts, in one
     task if there are at most ``crowd`` runs.  The strings of a larger anchor, such as
     a passage that a third of all texts share, are counted one by one instead.
     """
-    anchors = rows.mapInArrow(_anchors(length), "anchor long, run long, row long, first long, size int, lead int")
+    row = f"row {rows.schema['row'].dataType.simpleString()}"
+    anchors = rows.mapInArrow(_anchors(length), f"anchor long, run long, {row}, first long, size int, lead int")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high")).where("n > 1")
     # Written first, so that the join reads both sides from a shuffle and can split an anchor of very many rows.
     shared = staged(shared.select("anchor", F.expr("low <> high").alias("differ"), (F.col("n") > crowd).alias("crowded")), "repeated-anchors")
@@ -176,18 +178,18 @@ def repeated_spans(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFram
     pieces = kinds.select("anchor", "crowded", "at.*").join(rows, "row").select("anchor", "crowded", "row", "first", "lead", piece)
     pieces = staged(pieces, "run-texts")
     few = pieces.where("not crowded").select("anchor", "row", "first", "lead", "piece").repartition("anchor").sortWithinPartitions("anchor")
-    return whole.union(few.mapInArrow(_repeats(length), "row long, first long, size int")).union(_counted_strings(pieces.where("crowded"), length))
+    return whole.union(few.mapInArrow(_repeats(length), f"{row}, first long, size int")).union(_counted_strings(pieces.where("crowded"), length))
 
 
 def _counted_strings(pieces: DataFrame, length: int) -> DataFrame:
-    """(``row``, ``first``, ``size``) of each string in the pieces that another piece holds too, by its hash.
+    """(``row``, ``first``, ``size``) of each string in the pieces that another piece of its anchor holds too, by its hash.
 
     Counts are combined before the shuffle, so a string that very many pieces hold burdens no task.
     """
     hashes = F.expr(f"transform(sequence(0, length(piece) - {length}), i -> xxhash64(substring(piece, i + 1, {length})))")
-    strings = pieces.select("row", "first", F.posexplode(hashes).alias("at", "string"))
-    again = staged(strings.groupBy("string").count().where("count > 1").select("string"), "crowded-strings")
-    return strings.join(again, "string").select("row", (F.col("first") + F.col("at")).alias("first"), F.lit(length).alias("size"))
+    strings = pieces.select("anchor", "row", "first", F.posexplode(hashes).alias("at", "string"))
+    again = staged(strings.groupBy("anchor", "string").count().where("count > 1").drop("count"), "crowded-strings")
+    return strings.join(again, ["anchor", "string"]).select("row", (F.col("first") + F.col("at")).alias("first"), F.lit(length).alias("size"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> Da
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     others = F.struct(*(c for c in docs.columns if c != "text"))
-    source = docs.select(others.alias("doc"), F.xxhash64("doc_id", "text").alias("row"), text.alias("text"))
+    source = docs.select(others.alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("row"), text.alias("text"))
     spans = repeated_spans(source.select("row", "text"), length, crowd)
     spans = spans.groupBy("row").agg(F.collect_set(F.struct("first", "size")).alias("spans"))
     joined = source.join(spans, "row", "left").select("doc", "text", "spans")
